@@ -7,10 +7,26 @@ what it needs and returns the result DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rankpanel.operators import forecast as P
+from rankpanel.plans import chains as C
 from rankpanel.operators import history as H
+from rankpanel.operators import model as M
+from rankpanel.operators import quality as Q
+from rankpanel.operators import reports as R
+from rankpanel.operators import star as STAR
+from rankpanel.operators import trends as T
+from rankpanel.session import cut_lineage, work_dir
+from rankpanel.sources import sinks
+from rankpanel.sources import snapshots as S
 from rankpanel.sources.tables import read_table, star_tables
 
+LOADED_COLUMNS = ["id", "institute", "academic_program_name", "quota", "seat_type", "gender",
+                  "opening_rank", "closing_rank", "year", "round", "source_path", "source_line"]
+UPSERT_COLUMNS = ["year", "round", "institute", "academic_program_name", "quota", "seat_type",
+                  "gender", "opening_rank", "closing_rank", "source_path", "source_line"]
+
 
 def history_features(spark: SparkSession, root: str) -> DataFrame:
     """History table with first-row round lookups, sorted by names and period."""
@@ -82,3 +98,334 @@ def dedupe_observations(spark: SparkSession, root: str) -> DataFrame:
 
 def entity_year_gaps(spark: SparkSession, root: str) -> DataFrame:
     return H.entity_year_gaps(read_table(spark, root, "rankings"))
+
+
+# --- star schema and data quality ----------------------------------------------
+
+
+
+def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Fact table of the flat cut-off table; the dimensions come from the same split."""
+    fact, _, _ = STAR.build_star(read_table(spark, root, "cutoffs"))
+    return fact
+
+
+def name_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    return STAR.name_dimensions(read_table(spark, root, "cutoffs"))
+
+
+def repeated_natural_keys(spark: SparkSession, root: str) -> DataFrame:
+    return Q.repeated_natural_keys(read_table(spark, root, "rankings"))
+
+
+def rank_quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    return Q.rank_quality_audit(read_table(spark, root, "rankings"))
+
+
+def orphan_ranking_rows(spark: SparkSession, root: str) -> DataFrame:
+    return Q.orphan_ranking_rows(*star_tables(spark, root))
+
+
+def college_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return Q.college_name_variants(read_table(spark, root, "colleges"))
+
+
+def classify_institutes(spark: SparkSession, root: str) -> DataFrame:
+    return Q.classify_institutes(read_table(spark, root, "colleges"))
+
+
+# --- reports over the history -------------------------------------------------
+
+
+def _history(spark: SparkSession, root: str) -> DataFrame:
+    return H.history_features(*star_tables(spark, root), sort=False)
+
+
+def entity_year_summary(spark: SparkSession, root: str) -> DataFrame:
+    return R.entity_year_summary(_history(spark, root))
+
+
+def round_closing_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return R.round_closing_matrix(_history(spark, root))
+
+
+def program_final_round_top10(spark: SparkSession, root: str) -> DataFrame:
+    return R.program_final_round_top10(_history(spark, root))
+
+
+def college_type_year_stats(spark: SparkSession, root: str) -> DataFrame:
+    return R.college_type_year_stats(_history(spark, root))
+
+
+def program_median_closing(spark: SparkSession, root: str) -> DataFrame:
+    return R.program_median_closing(_history(spark, root))
+
+
+def approx_distinct_entities_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return R.approx_distinct_entities_by_year(read_table(spark, root, "rankings"))
+
+
+def approx_closing_quantiles_by_program(spark: SparkSession, root: str) -> DataFrame:
+    return R.approx_closing_quantiles_by_program(read_table(spark, root, "rankings"))
+
+
+# --- trend charts -------------------------------------------------------------
+
+
+def list_programs(spark: SparkSession, root: str) -> DataFrame:
+    return T.list_programs(_history(spark, root))
+
+
+def select_program(spark: SparkSession, root: str, number: int = 1) -> DataFrame:
+    return T.select_program(_history(spark, root), number)
+
+
+def final_round_series(spark: SparkSession, root: str) -> DataFrame:
+    return T.final_round_series(_history(spark, root))
+
+
+def closest_point_to_rank(spark: SparkSession, root: str, rank: float = 25000) -> DataFrame:
+    return T.closest_point_to_rank(_history(spark, root), rank)
+
+
+def series_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    return T.series_endpoints(_history(spark, root))
+
+
+def trend_band_summary(spark: SparkSession, root: str, rank: float = 25000) -> DataFrame:
+    return T.trend_band_summary(_history(spark, root), rank)
+
+
+def program_trend(spark: SparkSession, root: str, college_type: str = "NIT", number: int = 1,
+                  rank: float = 25000) -> DataFrame:
+    return T.program_trend(_history(spark, root), college_type, number, rank)
+
+
+def trend_request_checks(spark: SparkSession, root: str) -> DataFrame:
+    return T.trend_request_checks(read_table(spark, root, "trend_requests"), _history(spark, root))
+
+
+def trend_requests_report(spark: SparkSession, root: str) -> DataFrame:
+    return T.trend_requests_report(read_table(spark, root, "trend_requests"), _history(spark, root))
+
+
+# --- snapshot ingest ------------------------------------------------------------
+
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "snapshot_lines")
+
+
+def snapshot_file_periods(spark: SparkSession, root: str) -> DataFrame:
+    return S.file_periods(_lines(spark, root))
+
+
+def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
+    return S.normalize_headers(_lines(spark, root))
+
+
+def drop_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
+    return S.drop_malformed_lines(_lines(spark, root))
+
+
+def parse_rank_fields(spark: SparkSession, root: str) -> DataFrame:
+    return S.parse_rank_fields(_lines(spark, root))
+
+
+def load_snapshots(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the snapshot lines and append them to a table partitioned by year and
+    round; the stored rows are returned."""
+    target = target or work_dir(spark, "flat-cutoffs")
+    sinks.write_partitioned(S.load_snapshots(_lines(spark, root)), target, mode="append")
+    return sinks.read_partitioned(spark, target, LOADED_COLUMNS)
+
+
+def snapshot_load_report(spark: SparkSession, root: str) -> DataFrame:
+    return S.load_report(_lines(spark, root))
+
+
+def assign_load_ids(spark: SparkSession, root: str) -> DataFrame:
+    loaded = S.load_snapshots(_lines(spark, root)).drop("id")
+    return S.assign_load_ids(loaded).select("source_path", "source_line", "id")
+
+
+def quarantine_snapshot_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Skipped data lines with their reason, written as a table of their own."""
+    target = target or work_dir(spark, "quarantine")
+    S.quarantine_lines(_lines(spark, root)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def duplicate_file_copies(spark: SparkSession, root: str) -> DataFrame:
+    return S.duplicate_file_copies(_lines(spark, root))
+
+
+def overwrite_snapshot_partitions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load twice with partition overwrite: the second load replaces the first."""
+    target = target or work_dir(spark, "flat-overwrite")
+    loaded = S.load_snapshots(_lines(spark, root))
+    sinks.write_partitioned(loaded, target, mode="overwrite")
+    sinks.write_partitioned(loaded, target, mode="overwrite")
+    return sinks.read_partitioned(spark, target, LOADED_COLUMNS)
+
+
+def upsert_snapshots(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge the loaded rows into a current table keyed by the natural key, twice
+    over the same input to show the merge is idempotent."""
+    target = target or work_dir(spark, "current-cutoffs")
+    batch = S.loaded_with_arrival(_lines(spark, root))
+    sinks.merge_by_key(batch, target, exists=False)
+    sinks.merge_by_key(batch, target, exists=True)
+    return spark.read.parquet(target).select(*UPSERT_COLUMNS)
+
+
+# --- model --------------------------------------------------------------------
+
+
+def _prepared(spark: SparkSession, root: str) -> DataFrame:
+    return M.prepare_model_table(_history(spark, root))
+
+
+def impute_prev_year_rank(spark: SparkSession, root: str) -> DataFrame:
+    return M.impute_prev_year_rank(_history(spark, root)).select(
+        "college_name", "academic_program_name", "year", "round", "opening_rank",
+        "closing_rank", "prev_year_closing_rank")
+
+
+def category_indicators(spark: SparkSession, root: str) -> DataFrame:
+    return M.category_indicators(_history(spark, root))
+
+
+def standardize_stats(spark: SparkSession, root: str) -> DataFrame:
+    return M.standardize_stats(M.impute_prev_year_rank(_history(spark, root)))
+
+
+def prepare_model_table(spark: SparkSession, root: str) -> DataFrame:
+    return _prepared(spark, root)
+
+
+def year_split(spark: SparkSession, root: str) -> DataFrame:
+    return M.year_split(_prepared(spark, root))
+
+
+def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
+    hist = _history(spark, root)
+    return M.feature_vectors(M.prepare_model_table(hist), M.category_indicators(hist))
+
+
+def decode_indicators(spark: SparkSession, root: str) -> DataFrame:
+    hist = _history(spark, root)
+    return M.decode_indicators(M.prepare_model_table(hist), M.category_indicators(hist))
+
+
+def baseline_holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
+    test = M.test_rows(_prepared(spark, root)).withColumn(
+        "prediction", F.col("prev_year_closing_rank"))
+    return M.regression_metrics(test)
+
+
+def trained_forest(spark: SparkSession, root: str, path: str | None = None,
+                   params: M.ForestParams = M.ForestParams()) -> tuple[str, DataFrame]:
+    """Fit the forest on the training years and persist it with its statistics and
+    categories; returns the model folder and the (checkpointed) prepared table."""
+    path = path or work_dir(spark, "forest")
+    hist = cut_lineage(_history(spark, root))
+    imputed = M.impute_prev_year_rank(hist)
+    stats = cut_lineage(M.standardize_stats(imputed))
+    categories = cut_lineage(M.category_indicators(hist))
+    prepared = cut_lineage(M.prepare_model_table(hist, stats))
+    model = M.fit_forest(M.training_rows(prepared), categories, params)
+    M.save_model(model, stats, categories, path)
+    return path, prepared
+
+
+def train_rank_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Train, persist, and report test-year error in scaled units."""
+    path, prepared = trained_forest(spark, root)
+    saved = M.load_model(spark, path)
+    scored = M.score(saved.model, M.test_rows(prepared))
+    metrics = M.regression_metrics(scored)
+    train_n = M.training_rows(prepared).agg(F.count("*").alias("train_rows"))
+    return train_n.crossJoin(metrics).select(
+        "train_rows", F.col("n").alias("test_rows"), "mae", "mse", "rmse", "r2")
+
+
+def holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
+    path, prepared = trained_forest(spark, root)
+    scored = M.score(M.load_model(spark, path).model, M.test_rows(prepared))
+    return scored.select("college_name", "academic_program_name", "year", "round",
+                         "raw_opening_rank", "raw_closing_rank",
+                         F.col("closing_rank").alias("label"), "prediction")
+
+
+def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions of the fitted forest beside those of its saved copy, loaded in
+    a fresh session."""
+    hist = cut_lineage(_history(spark, root))
+    stats = cut_lineage(M.standardize_stats(M.impute_prev_year_rank(hist)))
+    categories = cut_lineage(M.category_indicators(hist))
+    prepared = cut_lineage(M.prepare_model_table(hist, stats))
+    model = M.fit_forest(M.training_rows(prepared), categories)
+    path = work_dir(spark, "forest")
+    M.save_model(model, stats, categories, path)
+    keys = ["college_name", "academic_program_name", "year", "round", "raw_opening_rank",
+            "raw_closing_rank"]
+    test = M.test_rows(prepared)
+    before = M.score(model, test).select(*keys, F.col("prediction").alias("prediction_before"))
+    fresh = spark.newSession()
+    saved = M.load_model(fresh, path)
+    again = M.prepare_model_table(hist, saved.stats)
+    after = M.score(saved.model, M.test_rows(again)).select(
+        *keys, F.col("prediction").alias("prediction_after"))
+    return before.join(after, [before[k].eqNullSafe(after[k]) for k in keys], "inner").select(
+        *[before[k] for k in keys], "prediction_before", "prediction_after")
+
+
+def latest_entity_state(spark: SparkSession, root: str) -> DataFrame:
+    return P.latest_entity_state(M.impute_prev_year_rank(_history(spark, root)))
+
+
+def forecast_closing_ranks(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
+    """Forecast 2025 round 6 with the saved forest and write the sorted CSV report."""
+    path, prepared = trained_forest(spark, root)
+    saved = M.load_model(spark, path)
+    out = P.forecast_report(prepared, saved.model, saved.stats)
+    report = report or work_dir(spark, "forecast-report")
+    sinks.write_stage_csv(out, report)
+    return out
+
+
+# --- end-to-end chains ----------------------------------------------------------
+
+
+def history_csv_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The history written as a CSV stage with a header, read back with its types."""
+    path = path or work_dir(spark, "history-csv")
+    return C.export_history_csv(_history(spark, root), path)
+
+
+def flat_history_features(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """History straight from the flat cut-off table, through written star tables."""
+    folder = folder or work_dir(spark, "flat-history")
+    return C.flat_to_history(read_table(spark, root, "cutoffs"), folder)
+
+
+def load_to_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Raw snapshot lines to the stored history."""
+    folder = folder or work_dir(spark, "load-history")
+    return C.load_to_history(_lines(spark, root), folder)
+
+
+def refresh_forecast_end_to_end(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Raw snapshot lines to the forecast report."""
+    folder = folder or work_dir(spark, "refresh-forecast")
+    return C.refresh_forecast(_lines(spark, root), folder)
+
+
+def refresh_history_incremental(spark: SparkSession, root: str, batches: int = 4,
+                                folder: str | None = None) -> DataFrame:
+    """Apply the fact table as ``batches`` successive id ranges, updating the stored
+    history after each; the final history is returned."""
+    folder = folder or work_dir(spark, "incremental-history")
+    fact, colleges, programs = star_tables(spark, root)
+    return C.refresh_history_incremental(C.id_batches(fact, batches), colleges, programs, folder)
