@@ -18,12 +18,15 @@ from rankpanel.operators import reports as R
 from rankpanel.operators import star as STAR
 from rankpanel.operators import trends as T
 from rankpanel.session import cut_lineage, work_dir
+from rankpanel.sources import pages as PG
 from rankpanel.sources import sinks
 from rankpanel.sources import snapshots as S
 from rankpanel.sources.tables import read_table, star_tables
 
 LOADED_COLUMNS = ["id", "institute", "academic_program_name", "quota", "seat_type", "gender",
                   "opening_rank", "closing_rank", "year", "round", "source_path", "source_line"]
+SCRAPED_COLUMNS = ["page_id", "row_no", "institute", "academic_program_name", "quota", "seat_type",
+                   "gender", "opening_rank", "closing_rank", "year", "round"]
 UPSERT_COLUMNS = ["year", "round", "institute", "academic_program_name", "quota", "seat_type",
                   "gender", "opening_rank", "closing_rank", "source_path", "source_line"]
 
@@ -429,3 +432,34 @@ def refresh_history_incremental(spark: SparkSession, root: str, batches: int = 4
     folder = folder or work_dir(spark, "incremental-history")
     fact, colleges, programs = star_tables(spark, root)
     return C.refresh_history_incremental(C.id_batches(fact, batches), colleges, programs, folder)
+
+
+# --- captured result pages ------------------------------------------------------
+
+
+def _pages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "page_captures")
+
+
+def page_scrape_status(spark: SparkSession, root: str) -> DataFrame:
+    return PG.page_scrape_status(_pages(spark, root))
+
+
+def scrape_page_tables(spark: SparkSession, root: str) -> DataFrame:
+    return PG.scrape_page_tables(_pages(spark, root))
+
+
+def export_page_snapshots(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Each scraped row as a '#'-joined line; one text file per page is written."""
+    path = path or work_dir(spark, "page-snapshots")
+    lines = cut_lineage(PG.table_lines(PG.scrape_page_tables(_pages(spark, root))))
+    PG.write_page_files(lines, path)
+    return lines
+
+
+def scrape_to_rankings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Flat cut-off rows parsed from captured pages, appended to a flat table
+    partitioned by year and round; the stored rows are returned."""
+    target = target or work_dir(spark, "scraped-cutoffs")
+    sinks.write_partitioned(PG.scrape_to_rankings(_pages(spark, root)), target, mode="append")
+    return spark.read.parquet(target).select(*SCRAPED_COLUMNS)

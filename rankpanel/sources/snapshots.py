@@ -110,16 +110,14 @@ def _field(i: int) -> Column:
     return F.col("_f").getField(f"f{i}")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of accepted files with their fields, ranks and fate.
+def parse_data_lines(data: DataFrame, line_col: str = "line") -> DataFrame:
+    """Split, validate and parse data lines, keeping every input column.
 
-    Adds year, round, file_no, the five stripped text fields, both ranks and
-    ``reason``: 'short', 'blank', 'bad_rank' or NULL for a line that loads.
+    Adds the five stripped text fields, both ranks (NULL unless the line
+    loads), ``reason`` ('short', 'blank', 'bad_rank' or NULL when the line
+    loads), ``well_formed``, ``rejected`` and ``loads``.
     """
-    files = accepted_files(lines)
-    data = (lines.filter(F.col("line_no") > 1)
-            .join(files, "path", "inner")
-            .withColumn("_f", split_fields(without_cr(F.col("line")))))
+    data = data.withColumn("_f", split_fields(without_cr(F.col(line_col))))
     short = F.lit(False)
     for i in range(FIELD_COUNT):
         short = short | _field(i).eqNullSafe(_END)
@@ -139,18 +137,27 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     bad = rank_bad(rank_txt[0]) | rank_bad(rank_txt[1])
     reason = (F.when(short, F.lit("short")).when(blank, F.lit("blank"))
               .when(bad, F.lit("bad_rank")))
-    loads = reason.isNull()
-    out = data.select(
-        "path", "line_no", "line", "arrived_at", "year", "round", "file_no",
+    ok = ~short & ~blank & ~bad
+    keep = [c for c in data.columns if c != "_f"]
+    return data.select(
+        *keep,
         *[strip_ws(F.coalesce(_field(i), F.lit(""))).alias(n) for i, n in enumerate(TEXT_COLUMNS)],
-        F.when(~short & ~blank & ~bad, rank_value(rank_txt[0])).alias("opening_rank"),
-        F.when(~short & ~blank & ~bad, rank_value(rank_txt[1])).alias("closing_rank"),
+        F.when(ok, rank_value(rank_txt[0])).alias("opening_rank"),
+        F.when(ok, rank_value(rank_txt[1])).alias("closing_rank"),
         reason.alias("reason"),
         (~short & ~blank).alias("well_formed"),
         (~short & ~blank & bad).alias("rejected"),
-        loads.alias("loads"),
+        reason.isNull().alias("loads"),
     )
-    return out
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Data lines (after line 1) of accepted files, with period, file number and
+    the parse of :func:`parse_data_lines`."""
+    files = accepted_files(lines)
+    data = lines.filter(F.col("line_no") > 1).join(files, "path", "inner")
+    return parse_data_lines(data.select("path", "line_no", "line", "arrived_at", "year", "round",
+                                        "file_no"))
 
 
 def drop_malformed_lines(lines: DataFrame) -> DataFrame:
