@@ -71,17 +71,28 @@ def lines_from_files(spark: SparkSession, root: str) -> DataFrame:
     return parts.select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "arrived_at")
 
 
-def file_periods(lines: DataFrame) -> DataFrame:
-    """One row per distinct path: whether the loader accepts it, and its period."""
-    paths = lines.select("path").distinct()
+def with_period(df: DataFrame) -> DataFrame:
+    """Add ``accepted``, ``year`` and ``round`` from the path of every row."""
     ok = F.col("path").rlike(PERIOD_PATTERN)
-    return paths.select(
-        "path", ok.alias("accepted"),
+    return df.select(
+        "*", ok.alias("accepted"),
         F.when(ok, F.regexp_extract("path", PERIOD_PATTERN, 1).try_cast("int")).alias("year"),
         F.when(ok, F.regexp_extract("path", PERIOD_PATTERN, 2).try_cast("int")).alias("round"),
     )
 
 
+def file_periods(lines: DataFrame) -> DataFrame:
+    """One row per distinct path: whether the loader accepts it, and its period."""
+    return with_period(lines.select("path").distinct())
+
+
+def loading_rows(lines: DataFrame) -> DataFrame:
+    """Row-by-row parse of data lines of accepted paths, with no per-file step,
+    so it also runs on a stream: every input column is kept."""
+    data = with_period(lines).filter(F.col("accepted") & (F.col("line_no") > 1)).drop("accepted")
+    return parse_data_lines(data)
+
+
 def accepted_files(lines: DataFrame) -> DataFrame:
     """Accepted paths numbered in load order: year, round, then path."""
     files = file_periods(lines).filter("accepted").drop("accepted")
