@@ -17,3 +17,14 @@ def load_sql(relative: str, **params: str) -> str:
     for key, value in params.items():
         text = text.replace("{" + key + "}", value)
     return text
+
+
+def history_sql(lookup: str = "first_row") -> str:
+    """The history statement for one round-lookup rule."""
+    table = "first_any" if lookup == "first_row" else "first_seg"
+    return load_sql("operators/history_features.sql", round_lookup=table)
+
+
+def over_history(relative: str) -> str:
+    """A statement over the history, with the history statement inlined."""
+    return load_sql(relative, history=history_sql())
