@@ -56,8 +56,8 @@ class ForestParams:
     bins and feature sampling are MLlib's limits on unbounded trees."""
     num_trees: int = 100
     seed: int = 42
-    max_depth: int = 12
-    max_bins: int = 128
+    max_depth: int = 10
+    max_bins: int = 64
     feature_subset: str = "onethird"
     min_instances_per_node: int = 1
 

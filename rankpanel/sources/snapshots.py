@@ -121,6 +121,13 @@ def _field(i: int) -> Column:
     return F.col("_f").getField(f"f{i}")
 
 
+def _once(c: Column, name: str) -> Column:
+    """Evaluate ``c`` once per row: a one-element explode is a generator, so
+    later filters and projections refer to its output instead of copying the
+    expression into every use."""
+    return F.explode(F.array(c)).alias(name)
+
+
 def parse_data_lines(data: DataFrame, line_col: str = "line") -> DataFrame:
     """Split, validate and parse data lines, keeping every input column.
 
@@ -128,37 +135,44 @@ def parse_data_lines(data: DataFrame, line_col: str = "line") -> DataFrame:
     loads), ``reason`` ('short', 'blank', 'bad_rank' or NULL when the line
     loads), ``well_formed``, ``rejected`` and ``loads``.
     """
-    data = data.withColumn("_f", split_fields(without_cr(F.col(line_col))))
+    keep = data.columns
+    split = data.select(*keep, _once(split_fields(without_cr(F.col(line_col))), "_f"))
     short = F.lit(False)
     for i in range(FIELD_COUNT):
         short = short | _field(i).eqNullSafe(_END)
-    blank = F.lit(True)
-    for i in range(FIELD_COUNT):
-        blank = blank & (strip_ws(F.coalesce(_field(i), F.lit(""))) == "")
-    rank_txt = [strip_ws(F.coalesce(_field(i), F.lit(""))) for i in (5, 6)]
+    stripped = F.array(*[strip_ws(F.coalesce(_field(i), F.lit(""))) for i in range(FIELD_COUNT)])
+    fields = split.select(*keep, _once(F.struct(short.alias("short"), stripped.alias("s")), "_g"))
+    s = F.col("_g.s")
+    short = F.col("_g.short")
+    blank = F.forall(s, lambda x: x == "")
+    rank_txt = [s[5], s[6]]
+
+    def numeric(t: Column) -> Column:
+        return t.rlike(NUMBER_PATTERN)
+
+    def rank_bad(t: Column) -> Column:
+        return ~((t == SENTINEL_RANK_TEXT) | (t == "") | numeric(t))
 
     def rank_value(t: Column) -> Column:
         return (F.when(t == SENTINEL_RANK_TEXT, F.lit(-1.0))
                 .when(t == "", F.lit(None).cast("double"))
-                .when(t.rlike(NUMBER_PATTERN), t.try_cast("double")))
-
-    def rank_bad(t: Column) -> Column:
-        return ~((t == SENTINEL_RANK_TEXT) | (t == "") | t.rlike(NUMBER_PATTERN))
+                .otherwise(t.try_cast("double")))
 
     bad = rank_bad(rank_txt[0]) | rank_bad(rank_txt[1])
-    reason = (F.when(short, F.lit("short")).when(blank, F.lit("blank"))
-              .when(bad, F.lit("bad_rank")))
-    ok = ~short & ~blank & ~bad
-    keep = [c for c in data.columns if c != "_f"]
-    return data.select(
+    checked = fields.select(*keep, "_g", _once(
+        F.when(short, F.lit("short")).when(blank, F.lit("blank"))
+        .when(bad, F.lit("bad_rank")), "reason"))
+    reason = F.col("reason")
+    ok = reason.isNull()
+    return checked.select(
         *keep,
-        *[strip_ws(F.coalesce(_field(i), F.lit(""))).alias(n) for i, n in enumerate(TEXT_COLUMNS)],
+        *[s[i].alias(n) for i, n in enumerate(TEXT_COLUMNS)],
         F.when(ok, rank_value(rank_txt[0])).alias("opening_rank"),
         F.when(ok, rank_value(rank_txt[1])).alias("closing_rank"),
-        reason.alias("reason"),
-        (~short & ~blank).alias("well_formed"),
-        (~short & ~blank & bad).alias("rejected"),
-        reason.isNull().alias("loads"),
+        reason,
+        (reason.isNull() | (reason == "bad_rank")).alias("well_formed"),
+        F.coalesce(reason == "bad_rank", F.lit(False)).alias("rejected"),
+        ok.alias("loads"),
     )
 
 
