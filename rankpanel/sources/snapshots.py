@@ -57,8 +57,7 @@ def lines_from_files(spark: SparkSession, root: str) -> DataFrame:
     Files are read whole (``wholetext``), which suits snapshot files of a few
     megabytes; each is split into lines with their 1-based numbers.
     """
-    raw = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-           .text(root)
+    raw = (spark.read.text(root, wholetext=True, recursiveFileLookup=True)
            .select(F.col("_metadata.file_path").alias("path"),
                    F.col("_metadata.file_modification_time").alias("arrived_at"),
                    F.col("value")))
