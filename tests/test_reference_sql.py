@@ -12,7 +12,7 @@ import pytest
 from rankpanel.plans import jobs
 from rankpanel.sql import history_sql, load_sql, over_history
 
-from conftest import duck, rows_of, sorted_rows
+from helpers import duck, norm, rows_of, sorted_rows
 
 PLAIN = {
     "segment_rows": "operators/segment_rows.sql",
@@ -67,7 +67,7 @@ def _compare(spark, folder, name, sql):
     ref = duck(folder).execute(sql)
     want = [tuple(r) for r in ref.fetchall()]
     assert [c for c in got.columns] == [d[0] for d in ref.description]
-    from conftest import norm
+    from helpers import norm
     assert sorted_rows(rows_of(got)) == sorted_rows([norm(r) for r in want])
 
 
@@ -89,6 +89,6 @@ def test_history_features_sorted(spark, data_dir, dataset, lookup):
     folder = f"{data_dir}/{dataset}"
     job = jobs.history_features if lookup == "first_row" else jobs.history_features_same_segment
     got = rows_of(job(spark, folder))
-    from conftest import norm
+    from helpers import norm
     want = [norm(tuple(r)) for r in duck(folder).execute(history_sql(lookup)).fetchall()]
     assert got == want

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of, sorted_rows
+from helpers import rows_of, sorted_rows
 from rankpanel.operators import history as H
 from rankpanel.plans import chains as C
 from rankpanel.plans import jobs
