@@ -463,3 +463,16 @@ def scrape_to_rankings(spark: SparkSession, root: str, target: str | None = None
     target = target or work_dir(spark, "scraped-cutoffs")
     sinks.write_partitioned(PG.scrape_to_rankings(_pages(spark, root)), target, mode="append")
     return spark.read.parquet(target).select(*SCRAPED_COLUMNS)
+
+
+# --- further analyses -----------------------------------------------------------
+
+
+def final_round_yoy_change(spark: SparkSession, root: str) -> DataFrame:
+    """Final-round closing rank against the previous calendar year's, per entity."""
+    return R.final_round_yoy_change(_history(spark, root))
+
+
+def seat_type_closing_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Reserved seat types' closing ranks relative to the open seat."""
+    return R.seat_type_closing_ratio(read_table(spark, root, "rankings"))

@@ -35,6 +35,7 @@ PLAIN = {
     "orphan_ranking_rows": "operators/orphan_ranking_rows.sql",
     "classify_institutes": "operators/classify_institutes.sql",
     "snapshot_file_periods": "sources/snapshot_file_periods.sql",
+    "seat_type_closing_ratio": "operators/seat_type_closing_ratio.sql",
 }
 
 OVER_HISTORY = {
@@ -57,6 +58,7 @@ OVER_HISTORY = {
     "year_split": "operators/year_split.sql",
     "latest_entity_state": "operators/latest_entity_state.sql",
     "baseline_holdout_metrics": "operators/baseline_holdout_metrics.sql",
+    "final_round_yoy_change": "operators/final_round_yoy_change.sql",
 }
 
 DATASETS = ["sf0.01", "odd"]
