@@ -129,16 +129,51 @@ def round_features(rounds: DataFrame, entity=ENTITY) -> DataFrame:
             .withColumn("c1_same", F.max(F.when(first_round, F.col("c_same"))).over(w_all)))
 
 
-def entity_features(rankings: DataFrame, entity=ENTITY) -> DataFrame:
-    """All entity-level features keyed by (entity, year, round).
-
-    Rows exist for every round of a year that has segment rows; the yearly
-    side is small and joins on (entity, year).
+def entity_features(rankings: DataFrame, entity=ENTITY,
+                    weights: tuple[float, float] = (0.6, 0.4)) -> DataFrame:
+    """All entity-level features keyed by (entity, year, round), from one scan.
+
+    Every window runs over the per-round table: per entity-year (final round,
+    round lookups, the year's segment totals) and per entity ordered by year
+    with calendar range frames (last years' maxima and means, year ordinal).
+    An entity holds at most one row per year and round here.
     """
     rt = round_table(rankings, entity)
-    rounds = round_features(rt, entity)
-    years = year_features(yearly_table(rt, entity), entity)
-    return rounds.join(years, [*entity, "year"], "inner")
+    w_y = Window.partitionBy(*entity, "year")
+    w_r = w_y.orderBy("round").rangeBetween(-1, -1)
+    w_e = Window.partitionBy(*entity).orderBy("year")
+    first_round = F.col("round") == 1
+
+    def year_avg(frame) -> Column:
+        return F.try_divide(F.sum("seg_sum").over(frame), F.sum("seg_nonnull").over(frame))
+
+    avg_y, avg_y1, avg_y2 = (year_avg(w_y), year_avg(w_e.rangeBetween(-1, -1)),
+                             year_avg(w_e.rangeBetween(-2, -2)))
+    counted = lambda c: F.when(c.isNotNull(), 1).otherwise(0)
+    opens_year = ((F.col("round") == F.min("round").over(w_y))
+                  & (F.sum("seg_rows").over(w_y) > 0)).cast("int")
+    out = (rt
+           .withColumn("final_round", F.max("round").over(w_y))
+           .withColumn("prev_first", F.max("c_first").over(w_r))
+           .withColumn("prev_same", F.max("c_same").over(w_r))
+           .withColumn("c1_first", F.max(F.when(first_round, F.col("c_first"))).over(w_y))
+           .withColumn("c1_same", F.max(F.when(first_round, F.col("c_same"))).over(w_y))
+           .withColumn("prev_year_max", F.max("seg_max").over(w_e.rangeBetween(-1, -1)))
+           .withColumn("prev2_year_max", F.max("seg_max").over(w_e.rangeBetween(-2, -2)))
+           .withColumn("_a0", avg_y).withColumn("_a1", avg_y1).withColumn("_a2", avg_y2)
+           .withColumn("year_rank", F.sum(opens_year).over(
+               w_e.rangeBetween(Window.unboundedPreceding, 0))))
+    a0, a1, a2 = F.col("_a0"), F.col("_a1"), F.col("_a2")
+    return (out
+            .withColumn("mean_closing_rank_last_2yrs",
+                        F.try_divide(F.coalesce(a0, F.lit(0.0)) + F.coalesce(a1, F.lit(0.0)),
+                                     F.when(counted(a0) + counted(a1) > 0,
+                                            counted(a0) + counted(a1)).cast("double")))
+            .withColumn("weighted_moving_avg",
+                        F.when(F.col("year_rank") == 1, F.lit(None).cast("double"))
+                        .when(F.col("year_rank") == 2, a1)
+                        .otherwise(F.lit(weights[0]) * a1 + F.lit(weights[1]) * a2))
+            .drop("_a0", "_a1", "_a2"))
 
 
 def round_diff(closing: Column, prev: Column, rnd: Column) -> Column:
@@ -177,9 +212,8 @@ def history_features(rankings: DataFrame, colleges: DataFrame, programs: DataFra
     p = programs.select(F.col("id").alias("_pid"), F.col("name").alias("academic_program_name"))
     named = (seg.join(c, seg["college_id"] == c["_cid"], "inner")
              .join(p, seg["academic_program_name_id"] == p["_pid"], "left"))
-    obs = (named.groupBy(*HISTORY_ORDER)
-           .agg(F.min(F.struct("id", *ENTITY)).alias("_first"))
-           .select(*HISTORY_ORDER, *[F.col(f"_first.{e}").alias(e) for e in ENTITY]))
+    # The group's lowest-id row names its entity; min_by keeps a hash aggregate.
+    obs = named.groupBy(*HISTORY_ORDER).agg(*[F.min_by(e, "id").alias(e) for e in ENTITY])
     feats = entity_features(rankings)
     j = obs.join(feats, [*ENTITY, "year", "round"], "left")
     closing = F.col("closing_rank")
