@@ -22,6 +22,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankpanel.session import spread
+
 NAMES = ("college_name", "academic_program_name")
 
 # The nine standardised columns, in history order.
@@ -60,6 +62,8 @@ class ForestParams:
     max_bins: int = 64
     feature_subset: str = "onethird"
     min_instances_per_node: int = 1
+    # Memory for split statistics per pass; more lets one pass split more nodes.
+    max_memory_mb: int = 1024
 
 
 def impute_prev_year_rank(hist: DataFrame) -> DataFrame:
@@ -192,9 +196,11 @@ def fit_forest(train: DataFrame, categories: DataFrame,
                                    numTrees=params.num_trees, seed=params.seed,
                                    maxDepth=params.max_depth, maxBins=params.max_bins,
                                    featureSubsetStrategy=params.feature_subset,
-                                   minInstancesPerNode=params.min_instances_per_node)
+                                   minInstancesPerNode=params.min_instances_per_node,
+                                   maxMemoryInMB=params.max_memory_mb)
     pipe = Pipeline(stages=[*feature_stages(categories), forest])
-    return pipe.fit(_with_model_inputs(train))
+    # Every pass of the forest runs one task per partition of its input.
+    return pipe.fit(spread(_with_model_inputs(train)))
 
 
 def feature_vectors(prepared: DataFrame, categories: DataFrame) -> DataFrame:
@@ -227,9 +233,9 @@ def test_rows(prepared: DataFrame, years=TEST_YEARS) -> DataFrame:
 
 def save_model(model: PipelineModel, stats: DataFrame, categories: DataFrame, path: str) -> None:
     """Persist the fitted pipeline, scaling statistics and category lists."""
-    model.write().overwrite().save(f"{path}/pipeline")
-    stats.write.mode("overwrite").parquet(f"{path}/stats")
-    categories.write.mode("overwrite").parquet(f"{path}/categories")
+    model.write().save(f"{path}/pipeline")
+    stats.write.mode("errorifexists").parquet(f"{path}/stats")
+    categories.write.mode("errorifexists").parquet(f"{path}/categories")
 
 
 @dataclass

@@ -248,14 +248,16 @@ def snapshot_load_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_load_ids(spark: SparkSession, root: str) -> DataFrame:
-    loaded = S.load_snapshots(_lines(spark, root)).drop("id")
+    """Gapless load-order ids; the parsed rows are written once, so counting
+    and numbering read them instead of parsing the lines twice."""
+    loaded = cut_lineage(S.load_snapshots(_lines(spark, root)).drop("id"))
     return S.assign_load_ids(loaded).select("source_path", "source_line", "id")
 
 
 def quarantine_snapshot_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Skipped data lines with their reason, written as a table of their own."""
     target = target or work_dir(spark, "quarantine")
-    S.quarantine_lines(_lines(spark, root)).write.mode("overwrite").parquet(target)
+    S.quarantine_lines(_lines(spark, root)).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -333,9 +335,8 @@ def trained_forest(spark: SparkSession, root: str, path: str | None = None,
     categories; returns the model folder and the (checkpointed) prepared table."""
     path = path or work_dir(spark, "forest")
     hist = cut_lineage(_history(spark, root))
-    imputed = M.impute_prev_year_rank(hist)
-    stats = cut_lineage(M.standardize_stats(imputed))
-    categories = cut_lineage(M.category_indicators(hist))
+    stats = M.standardize_stats(M.impute_prev_year_rank(hist))
+    categories = M.category_indicators(hist)
     prepared = cut_lineage(M.prepare_model_table(hist, stats))
     model = M.fit_forest(M.training_rows(prepared), categories, params)
     M.save_model(model, stats, categories, path)
@@ -365,8 +366,8 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Predictions of the fitted forest beside those of its saved copy, loaded in
     a fresh session."""
     hist = cut_lineage(_history(spark, root))
-    stats = cut_lineage(M.standardize_stats(M.impute_prev_year_rank(hist)))
-    categories = cut_lineage(M.category_indicators(hist))
+    stats = M.standardize_stats(M.impute_prev_year_rank(hist))
+    categories = M.category_indicators(hist)
     prepared = cut_lineage(M.prepare_model_table(hist, stats))
     model = M.fit_forest(M.training_rows(prepared), categories)
     path = work_dir(spark, "forest")

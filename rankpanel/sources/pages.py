@@ -223,7 +223,7 @@ def write_page_files(lines: DataFrame, path: str) -> None:
     so the partitioned writer opens exactly one file per page.
     """
     (lines.repartition("page_id").sortWithinPartitions("page_id", "row_no")
-     .select("page_id", "line").write.mode("overwrite").partitionBy("page_id").text(path))
+     .select("page_id", "line").write.mode("errorifexists").partitionBy("page_id").text(path))
 
 
 # Year and round of a results page, from '/<yyyy>/round-<n>/' in its URL.

@@ -4,23 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankpanel.session import spread
+
 # Fact-sized tables: their scans are widened when storage gives fewer splits
 # than the session has cores (a small table kept in one file).
 FACT_TABLES = ("snapshot_lines", "page_captures", "cutoffs", "rankings")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the session's cores when it has fewer splits.
-
-    A table stored as many files already scans in parallel and is returned
-    unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet``; filters and projections reach the scan."""
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

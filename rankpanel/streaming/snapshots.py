@@ -5,7 +5,9 @@ Sources are streams of snapshot lines or page captures, for example
 over a landing folder where files of lines arrive. Each job writes through
 ``foreachBatch`` into folders keyed by the batch id: after a stop, Spark
 replays an unfinished batch with the same id and the same input, and the
-replay overwrites its own output, so no row is lost or written twice.
+replay overwrites its own output, so no row is lost or written twice. Only
+the ``batch=<id>`` folders a stream writes under its target are ever
+replaced, and only by the replay of that same batch.
 """
 
 from __future__ import annotations

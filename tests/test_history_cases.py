@@ -12,7 +12,8 @@ from rankpanel.operators import trends as T
 FACT = "id bigint, college_id bigint, academic_program_name_id bigint, quota string, " \
        "seat_type string, gender string, opening_rank double, closing_rank double, year int, round int"
 
-# (id, college, year, round, quota, opening, closing); programme P, OPEN, Gender-Neutral.
+# Made-up rows worked by hand: (id, college, year, round, quota, opening,
+# closing); programme P, OPEN, Gender-Neutral.
 ROWS = [
     (1, 1, 2020, 1, "HS", 150, 200),
     (2, 1, 2020, 1, "OS", 50, 100),

@@ -38,6 +38,7 @@ def test_load_matches_plain_loader(spark, data_dir, dataset):
 
 
 def test_dirty_lines(spark):
+    # Deliberately malformed lines, made up for the test.
     lines = ["I#P#AI#OPEN#G#10#20", "I #P#AI#OPEN#G# 10 #1057910.0", "I#P#AI#OPEN#G#10#",
              "I##AI#OPEN#G#10#20", "I#P#AI#OPEN#G#10#20#x", "I#P#AI#OPEN#G#Gender-Neutral#20",
              '"I#J"#P#AI#OPEN#G#10#20', "I#P#AI#OPEN#G#10", "######", "",
@@ -63,6 +64,7 @@ def test_dirty_lines(spark):
 
 
 def test_path_acceptance(spark):
+    # Made-up paths, accepted and rejected shapes.
     paths = ["x/2021/round3.psv", "x/2021/Round03_final.psv", "2021/ROUND3.psv",
              "x/2021/round3 (1).psv", "x/2021/final.psv", "x/2021/round3.csv", "x/21/round3.psv",
              "x/2021/old/round3.psv", "x/2021/round.psv", "x/2021/round3.PSV"]
@@ -87,6 +89,7 @@ def test_load_ids_are_gapless_in_load_order(spark, data_dir):
 
 
 def test_headers(spark):
+    # Made-up header lines, one of them malformed on purpose.
     df = spark.createDataFrame([
         ("a/2020/round1.psv", 1, HEADER + "\r", None),
         ("a/2020/round2.psv", 1, "Institute#Academic-Program Name#Quota#Seat Type#Gender#Opening Rank", None),

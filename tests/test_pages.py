@@ -12,6 +12,7 @@ from rankpanel.sources import pages as PG
 
 PAGE_SCHEMA = "page_id bigint, url string, captured_at timestamp, html string"
 
+# Made-up pages, several of them malformed on purpose.
 CASES = [
     ("<table><tr><td>a</td></tr></table><table><tr><td>b</td></tr></table>", "ok", [["a"]]),
     ("<table><tr><th>h</th></tr><tr><td>A&nbsp;&amp;<br> B</td><td>x\n y</td></tr></table>",
@@ -84,6 +85,7 @@ def test_page_files(spark, tmp_path):
 
 
 def test_scrape_to_rankings(spark):
+    # A made-up results page; its second row has a malformed rank.
     html = ("<table><thead><tr><th>Institute</th><th>Academic Program Name</th><th>Quota</th>"
             "<th>Seat Type</th><th>Gender</th><th>Opening Rank</th><th>Closing Rank</th></tr></thead>"
             "<tr><td> NIT X </td><td>CSE</td><td>AI</td><td>OPEN</td><td>Gender-Neutral</td>"
