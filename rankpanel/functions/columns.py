@@ -92,3 +92,17 @@ def collapse_ws(c: Column) -> Column:
 def round_half_even_long(c: Column) -> Column:
     """Round half to even and cast to a 64-bit integer."""
     return F.bround(c, 0).cast("long")
+
+
+def with_one_row(df, one_row):
+    """Attach the columns of a one-row table (a fitted statistic, a count) to
+    every row of ``df``.
+
+    The one-row side is broadcast; Catalyst plans the constant-key join as a
+    broadcast nested-loop join against that single row, linear in ``df``.
+    Only call it with a global aggregate, whose size is one row by construction.
+    """
+    key = "_one_row_key"
+    return (df.withColumn(key, F.lit(1))
+            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key, "inner")
+            .drop(key))

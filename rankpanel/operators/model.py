@@ -22,6 +22,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankpanel.functions.columns import with_one_row
 from rankpanel.session import spread
 
 NAMES = ("college_name", "academic_program_name")
@@ -71,13 +72,13 @@ def impute_prev_year_rank(hist: DataFrame) -> DataFrame:
     years, else (unknown entity mean or NULL programme) the overall mean.
 
     Means are aggregated per entity and joined back; the overall mean is a
-    one-row aggregate, so the join on it is a broadcast of one row.
+    one-row aggregate attached to every row by a broadcast hash join.
     """
     means = (hist.filter(F.col("academic_program_name").isNotNull())
              .groupBy(*NAMES).agg(F.avg("closing_rank").alias("_entity_mean")))
     overall = hist.agg(F.avg("closing_rank").alias("_overall_mean"))
     return (hist.join(means, list(NAMES), "left")
-            .crossJoin(F.broadcast(overall))
+            .transform(lambda d: with_one_row(d, overall))
             .withColumn("prev_year_closing_rank",
                         F.coalesce(F.col("prev_year_closing_rank"), F.col("_entity_mean"),
                                    F.col("_overall_mean")))
@@ -124,7 +125,7 @@ def prepare_model_table(hist: DataFrame, stats: DataFrame | None = None) -> Data
     if stats is None:
         stats = standardize_stats(imputed)
     wide = _wide_stats(stats)
-    scaled = imputed.crossJoin(F.broadcast(wide))
+    scaled = with_one_row(imputed, wide)
     out = scaled.select(
         *NAMES, "year", "round",
         F.col("opening_rank").alias("raw_opening_rank"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankpanel.functions.columns import with_one_row
 from rankpanel.operators import forecast as P
 from rankpanel.plans import chains as C
 from rankpanel.operators import history as H
@@ -350,7 +351,7 @@ def train_rank_forest(spark: SparkSession, root: str) -> DataFrame:
     scored = M.score(saved.model, M.test_rows(prepared))
     metrics = M.regression_metrics(scored)
     train_n = M.training_rows(prepared).agg(F.count("*").alias("train_rows"))
-    return train_n.crossJoin(metrics).select(
+    return with_one_row(train_n, metrics).select(
         "train_rows", F.col("n").alias("test_rows"), "mae", "mse", "rmse", "r2")
 
 
