@@ -67,22 +67,33 @@ class ForestParams:
     max_memory_mb: int = 1024
 
 
+def impute_group_mean(df: DataFrame, target: str, source: str, keys: tuple[str, ...],
+                      fallback_global: bool = True) -> DataFrame:
+    """Fill NULL ``target`` with the mean of another column, ``source``, over the
+    row's group of ``keys`` (all rows of the group, any year); groups with a
+    NULL key get no group mean. With ``fallback_global``, what is left takes
+    the mean of ``source`` over the whole frame.
+
+    Group means are aggregated and joined back (no window over a group); the
+    overall mean is a one-row aggregate.
+    """
+    non_null_keys = F.lit(True)
+    for k in keys:
+        non_null_keys = non_null_keys & F.col(k).isNotNull()
+    means = df.filter(non_null_keys).groupBy(*keys).agg(F.avg(source).alias("_group_mean"))
+    out = df.join(means, list(keys), "left")
+    fill = [F.col(target), F.col("_group_mean")]
+    if fallback_global:
+        out = with_one_row(out, df.agg(F.avg(source).alias("_overall_mean")))
+        fill.append(F.col("_overall_mean"))
+    return (out.withColumn(target, F.coalesce(*fill))
+            .drop("_group_mean", "_overall_mean"))
+
+
 def impute_prev_year_rank(hist: DataFrame) -> DataFrame:
     """Fill NULL previous-year ranks with the entity's mean closing rank over all
-    years, else (unknown entity mean or NULL programme) the overall mean.
-
-    Means are aggregated per entity and joined back; the overall mean is a
-    one-row aggregate attached to every row by a broadcast hash join.
-    """
-    means = (hist.filter(F.col("academic_program_name").isNotNull())
-             .groupBy(*NAMES).agg(F.avg("closing_rank").alias("_entity_mean")))
-    overall = hist.agg(F.avg("closing_rank").alias("_overall_mean"))
-    return (hist.join(means, list(NAMES), "left")
-            .transform(lambda d: with_one_row(d, overall))
-            .withColumn("prev_year_closing_rank",
-                        F.coalesce(F.col("prev_year_closing_rank"), F.col("_entity_mean"),
-                                   F.col("_overall_mean")))
-            .drop("_entity_mean", "_overall_mean"))
+    years, else (unknown entity mean or NULL programme) the overall mean."""
+    return impute_group_mean(hist, "prev_year_closing_rank", "closing_rank", NAMES)
 
 
 def category_indicators(hist: DataFrame) -> DataFrame:
@@ -133,7 +144,13 @@ def prepare_model_table(hist: DataFrame, stats: DataFrame | None = None) -> Data
         "is_final_round",
         *[((F.col(c) - F.col(f"_mean_{c}")) / F.col(f"_scale_{c}")).alias(c) for c in SCALED_COLUMNS],
     )
-    return out.withColumn("rank_diff", F.col("closing_rank") - F.col("opening_rank"))
+    return rank_diff(out)
+
+
+def rank_diff(df: DataFrame) -> DataFrame:
+    """``closing_rank − opening_rank`` of the scaled columns: a difference of
+    scores, not of ranks."""
+    return df.withColumn("rank_diff", F.col("closing_rank") - F.col("opening_rank"))
 
 
 def year_split(prepared: DataFrame, train_years=TRAIN_YEARS, test_years=TEST_YEARS) -> DataFrame:

@@ -279,7 +279,7 @@ def upsert_snapshots(spark: SparkSession, root: str, target: str | None = None)
     """Merge the loaded rows into a current table keyed by the natural key, twice
     over the same input to show the merge is idempotent."""
     target = target or work_dir(spark, "current-cutoffs")
-    batch = S.loaded_with_arrival(_lines(spark, root))
+    batch = cut_lineage(S.loaded_with_arrival(_lines(spark, root)))
     sinks.merge_by_key(batch, target, exists=False)
     sinks.merge_by_key(batch, target, exists=True)
     return spark.read.parquet(target).select(*UPSERT_COLUMNS)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from rankpanel.functions.columns import strip_ws
 
@@ -277,6 +278,13 @@ def normalize_headers(lines: DataFrame) -> DataFrame:
                         & (F.slice(cols, 1, FIELD_COUNT) == expected)).alias("matches"))
 
 
+def header_schema(columns: list[str]) -> StructType:
+    """Typed schema for normalised header names: a name containing 'rank' is a
+    double, any other a string."""
+    return StructType([StructField(c, DoubleType() if "rank" in c else StringType())
+                       for c in columns])
+
+
 def duplicate_file_copies(lines: DataFrame) -> DataFrame:
     """Accepted files that are line-for-line copies of each other.
 

@@ -123,3 +123,8 @@ def test_files_round_trip(spark, tmp_path):
                  for r in S.load_snapshots(lines).collect())
     assert got == [(2, "AI", 2.0, 2022, 2), (4, "OS", 4.0, 2022, 2)]
     assert S.quarantine_lines(lines).select("reason").first().reason == "short"
+
+
+def test_header_schema():
+    schema = S.header_schema(list(S.EXPECTED_COLUMNS))
+    assert [f.dataType.simpleString() for f in schema.fields] == ["string"] * 5 + ["double"] * 2
