@@ -48,59 +48,73 @@ def year_over_year_closing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows of the modelled segment (gender-neutral, open seats, AI or OS quota)."""
     return H.segment_rows(read_table(spark, root, "rankings"))
 
 
 def exclude_iit_colleges(spark: SparkSession, root: str) -> DataFrame:
+    """Colleges kept in the history: named, and not Indian Institutes of Technology."""
     return H.kept_colleges(read_table(spark, root, "colleges"))
 
 
 def attach_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact row with its college and programme name by id."""
     return H.attach_names(*star_tables(spark, root)).select(
         "id", "college_name", "academic_program_name")
 
 
 def yearly_average_closing(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and highest segment closing rank per college, programme and year."""
     return H.yearly_average_closing(read_table(spark, root, "rankings"))
 
 
 def year_ordinals(spark: SparkSession, root: str) -> DataFrame:
+    """Position of each observed segment year within its college and programme."""
     return H.year_ordinals(read_table(spark, root, "rankings"))
 
 
 def prior_year_max_closing(spark: SparkSession, root: str) -> DataFrame:
+    """Highest segment closing rank one and two calendar years earlier."""
     return H.prior_year_max_closing(read_table(spark, root, "rankings"))
 
 
 def delta_closing_2yr_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Per segment row, closing rank minus the mean of the previous two years' highs."""
     return H.delta_closing_2yr_avg(read_table(spark, root, "rankings"))
 
 
 def final_rounds(spark: SparkSession, root: str) -> DataFrame:
+    """Final counselling round and number of rounds per college, programme and year."""
     return H.final_rounds(read_table(spark, root, "rankings"))
 
 
 def round_over_round_change(spark: SparkSession, root: str) -> DataFrame:
+    """Per segment row, change from the previous round under both lookup rules."""
     return H.round_over_round_change(read_table(spark, root, "rankings"))
 
 
 def pct_change_from_round1(spark: SparkSession, root: str) -> DataFrame:
+    """Per segment row, percentage change from round 1 under both lookup rules."""
     return H.pct_change_from_round1(read_table(spark, root, "rankings"))
 
 
 def trailing_two_year_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of this and last year's average closing rank per entity-year."""
     return H.trailing_two_year_mean(read_table(spark, root, "rankings"))
 
 
 def weighted_moving_average(spark: SparkSession, root: str) -> DataFrame:
+    """0.6/0.4 weighted mean of the previous two years' averages per entity-year."""
     return H.weighted_moving_average(read_table(spark, root, "rankings"))
 
 
 def dedupe_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Named segment rows merged across quotas when period and ranks agree."""
     return H.dedupe_observations(*star_tables(spark, root))
 
 
 def entity_year_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar years a college and programme skip inside their observed span."""
     return H.entity_year_gaps(read_table(spark, root, "rankings"))
 
 
@@ -115,26 +129,32 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def name_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """College and programme dimensions of the flat table: one id per exact name."""
     return STAR.name_dimensions(read_table(spark, root, "cutoffs"))
 
 
 def repeated_natural_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Observations loaded more than once, and whether the copies disagree."""
     return Q.repeated_natural_keys(read_table(spark, root, "rankings"))
 
 
 def rank_quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, sentinel, inverted and fractional ranks per year."""
     return Q.rank_quality_audit(read_table(spark, root, "rankings"))
 
 
 def orphan_ranking_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Ids used by fact rows that their dimension tables lack."""
     return Q.orphan_ranking_rows(*star_tables(spark, root))
 
 
 def college_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Colleges listed under several ids whose names differ only in case or spacing."""
     return Q.college_name_variants(read_table(spark, root, "colleges"))
 
 
 def classify_institutes(spark: SparkSession, root: str) -> DataFrame:
+    """College type (NIT, IIIT or GFTI) from phrases in each name."""
     return Q.classify_institutes(read_table(spark, root, "colleges"))
 
 
@@ -146,30 +166,37 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def entity_year_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Observations, rounds, rank range and final closing rank per entity-year."""
     return R.entity_year_summary(_history(spark, root))
 
 
 def round_closing_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Closing rank of rounds 1 to 6 side by side per entity-year."""
     return R.round_closing_matrix(_history(spark, root))
 
 
 def program_final_round_top10(spark: SparkSession, root: str) -> DataFrame:
+    """The ten colleges with the lowest final-round closing rank per programme and year."""
     return R.program_final_round_top10(_history(spark, root))
 
 
 def college_type_year_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Colleges, observations and mean closing rank per college type and year."""
     return R.college_type_year_stats(_history(spark, root))
 
 
 def program_median_closing(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median final-round closing rank per programme and year."""
     return R.program_median_closing(_history(spark, root))
 
 
 def approx_distinct_entities_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimate of distinct colleges and programmes per year."""
     return R.approx_distinct_entities_by_year(read_table(spark, root, "rankings"))
 
 
 def approx_closing_quantiles_by_program(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimates of the median and 90th percentile closing rank."""
     return R.approx_closing_quantiles_by_program(read_table(spark, root, "rankings"))
 
 
@@ -177,39 +204,48 @@ def approx_closing_quantiles_by_program(spark: SparkSession, root: str) -> DataF
 
 
 def list_programs(spark: SparkSession, root: str) -> DataFrame:
+    """Programmes numbered by first appearance in the sorted history."""
     return T.list_programs(_history(spark, root))
 
 
 def select_program(spark: SparkSession, root: str, number: int = 1) -> DataFrame:
+    """History rows of the programme with the given number."""
     return T.select_program(_history(spark, root), number)
 
 
 def final_round_series(spark: SparkSession, root: str) -> DataFrame:
+    """Final-round points of every college and programme, labelled by type."""
     return T.final_round_series(_history(spark, root))
 
 
 def closest_point_to_rank(spark: SparkSession, root: str, rank: float = 25000) -> DataFrame:
+    """Per series, the final-round point nearest a rank of interest."""
     return T.closest_point_to_rank(_history(spark, root), rank)
 
 
 def series_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Per series, the last final-round point."""
     return T.series_endpoints(_history(spark, root))
 
 
 def trend_band_summary(spark: SparkSession, root: str, rank: float = 25000) -> DataFrame:
+    """Series, years, lowest closing rank and chart band per type and programme."""
     return T.trend_band_summary(_history(spark, root), rank)
 
 
 def program_trend(spark: SparkSession, root: str, college_type: str = "NIT", number: int = 1,
                   rank: float = 25000) -> DataFrame:
+    """Chart data of one college type and numbered programme."""
     return T.program_trend(_history(spark, root), college_type, number, rank)
 
 
 def trend_request_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Validity and first failing check of every trend request."""
     return T.trend_request_checks(read_table(spark, root, "trend_requests"), _history(spark, root))
 
 
 def trend_requests_report(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data answering every valid trend request at once."""
     return T.trend_requests_report(read_table(spark, root, "trend_requests"), _history(spark, root))
 
 
@@ -221,18 +257,22 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_file_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each snapshot path is loaded, with its year and round."""
     return S.file_periods(_lines(spark, root))
 
 
 def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised header fields of each accepted file and whether they match."""
     return S.normalize_headers(_lines(spark, root))
 
 
 def drop_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Data lines skipped before parsing as short or blank."""
     return S.drop_malformed_lines(_lines(spark, root))
 
 
 def parse_rank_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed ranks of every well-formed data line, with rejections."""
     return S.parse_rank_fields(_lines(spark, root))
 
 
@@ -245,6 +285,7 @@ def load_snapshots(spark: SparkSession, root: str, target: str | None = None) ->
 
 
 def snapshot_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Inserted and skipped data lines per accepted file."""
     return S.load_report(_lines(spark, root))
 
 
@@ -263,6 +304,7 @@ def quarantine_snapshot_lines(spark: SparkSession, root: str, target: str | None
 
 
 def duplicate_file_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted files that are line-for-line copies of each other."""
     return S.duplicate_file_copies(_lines(spark, root))
 
 
@@ -293,38 +335,46 @@ def _prepared(spark: SparkSession, root: str) -> DataFrame:
 
 
 def impute_prev_year_rank(spark: SparkSession, root: str) -> DataFrame:
+    """History with missing previous-year ranks filled by entity and overall means."""
     return M.impute_prev_year_rank(_history(spark, root)).select(
         "college_name", "academic_program_name", "year", "round", "opening_rank",
         "closing_rank", "prev_year_closing_rank")
 
 
 def category_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Category lists of the college and programme indicators, with positions."""
     return M.category_indicators(_history(spark, root))
 
 
 def standardize_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and population deviation of the nine scaled history columns."""
     return M.standardize_stats(M.impute_prev_year_rank(_history(spark, root)))
 
 
 def prepare_model_table(spark: SparkSession, root: str) -> DataFrame:
+    """The model table: imputed, standardised, with the scaled rank spread."""
     return _prepared(spark, root)
 
 
 def year_split(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and labelled rows per year with their training or test set."""
     return M.year_split(_prepared(spark, root))
 
 
 def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every prepared row with its assembled feature vector."""
     hist = _history(spark, root)
     return M.feature_vectors(M.prepare_model_table(hist), M.category_indicators(hist))
 
 
 def decode_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Names read back from each prepared row's indicator blocks."""
     hist = _history(spark, root)
     return M.decode_indicators(M.prepare_model_table(hist), M.category_indicators(hist))
 
 
 def baseline_holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Test-year error of the previous-year rank used as the prediction."""
     test = M.test_rows(_prepared(spark, root)).withColumn(
         "prediction", F.col("prev_year_closing_rank"))
     return M.regression_metrics(test)
@@ -356,6 +406,7 @@ def train_rank_forest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Forest predictions for the test year, in scaled units."""
     path, prepared = trained_forest(spark, root)
     scored = M.score(M.load_model(spark, path).model, M.test_rows(prepared))
     return scored.select("college_name", "academic_program_name", "year", "round",
@@ -387,6 +438,7 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_entity_state(spark: SparkSession, root: str) -> DataFrame:
+    """Last known lag values per college and programme, retargeted to 2025 round 6."""
     return P.latest_entity_state(M.impute_prev_year_rank(_history(spark, root)))
 
 
@@ -444,10 +496,12 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_scrape_status(spark: SparkSession, root: str) -> DataFrame:
+    """Extraction status and table row count of every captured page."""
     return PG.page_scrape_status(_pages(spark, root))
 
 
 def scrape_page_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned cell texts of every row of each page's first table."""
     return PG.scrape_page_tables(_pages(spark, root))
 
 
