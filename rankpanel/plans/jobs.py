@@ -532,3 +532,8 @@ def final_round_yoy_change(spark: SparkSession, root: str) -> DataFrame:
 def seat_type_closing_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Reserved seat types' closing ranks relative to the open seat."""
     return R.seat_type_closing_ratio(read_table(spark, root, "rankings"))
+
+
+def rank_admission_options(spark: SparkSession, root: str, rank: float = 25000) -> DataFrame:
+    """Pairs whose last final-round closing rank admits a candidate of ``rank``."""
+    return T.rank_admission_options(_history(spark, root), rank)

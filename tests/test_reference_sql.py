@@ -59,6 +59,7 @@ OVER_HISTORY = {
     "latest_entity_state": "operators/latest_entity_state.sql",
     "baseline_holdout_metrics": "operators/baseline_holdout_metrics.sql",
     "final_round_yoy_change": "operators/final_round_yoy_change.sql",
+    "rank_admission_options": "operators/rank_admission_options.sql",
 }
 
 DATASETS = ["sf0.01", "odd"]
