@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankpanel.session import spread
 
-# Fact-sized tables: their scans are widened when storage gives fewer splits
-# than the session has cores (a small table kept in one file).
-FACT_TABLES = ("snapshot_lines", "page_captures", "cutoffs", "rankings")
+# Tables whose rows are parsed with heavy per-row work (CSV splitting, regular
+# expressions, HTML): their scans are widened when storage gives fewer splits
+# than the session has cores. Light aggregation inputs are left as stored.
+PARSED_TABLES = ("snapshot_lines", "page_captures")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet``; filters and projections reach the scan."""
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in FACT_TABLES else df
+    return spread(df) if name in PARSED_TABLES else df
 
 
 def star_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
