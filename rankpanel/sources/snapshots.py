@@ -52,12 +52,37 @@ _LINE_BITS = 32
 BLOCK_LINES = 1 << 16
 
 
-def lines_from_files(spark: SparkSession, root: str) -> DataFrame:
-    """Read snapshot files under ``root`` as a table of numbered lines.
-
-    Files are read whole (``wholetext``), which suits snapshot files of a few
-    megabytes; each is split into lines with their 1-based numbers.
+def lines_from_files(spark: SparkSession, root: str, whole_files: bool = False) -> DataFrame:
+    """Read snapshot files under ``root`` as a table of numbered lines
+    (path, line_no, line, arrived_at); a carriage return before a newline
+    stays in the line.
+
+    By default files are read line by line, so a file of any size is split
+    over many tasks: rows of one split arrive in order, so a line's number is
+    the lines of the file's earlier splits plus its position in its split.
+    Those counts come from one aggregate per split and a running sum over the
+    splits of a file. ``whole_files=True`` reads each file as one value
+    instead, which suits many small files.
     """
+    if whole_files:
+        return _lines_of_whole_files(spark, root)
+    raw = (spark.read.text(root, recursiveFileLookup=True, lineSep="\n")
+           .select(F.col("_metadata.file_path").alias("path"),
+                   F.col("_metadata.file_block_start").alias("_split"),
+                   F.col("_metadata.file_modification_time").alias("arrived_at"),
+                   F.monotonically_increasing_id().alias("_pos"),
+                   F.col("value").alias("line")))
+    splits = raw.groupBy("path", "_split").agg(F.count("*").alias("_n"),
+                                               F.min("_pos").alias("_first"))
+    w = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("path", "_split", "_first",
+                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
+    return (raw.join(offsets, ["path", "_split"])
+            .select("path", (F.col("_before") + F.col("_pos") - F.col("_first") + 1)
+                    .cast("int").alias("line_no"), "line", "arrived_at"))
+
+
+def _lines_of_whole_files(spark: SparkSession, root: str) -> DataFrame:
     raw = (spark.read.text(root, wholetext=True, recursiveFileLookup=True)
            .select(F.col("_metadata.file_path").alias("path"),
                    F.col("_metadata.file_modification_time").alias("arrived_at"),

@@ -128,3 +128,24 @@ def test_files_round_trip(spark, tmp_path):
 def test_header_schema():
     schema = S.header_schema(list(S.EXPECTED_COLUMNS))
     assert [f.dataType.simpleString() for f in schema.fields] == ["string"] * 5 + ["double"] * 2
+
+
+def test_line_reader_numbers_across_splits(spark, tmp_path):
+    folder = tmp_path / "big" / "2023"
+    folder.mkdir(parents=True)
+    # Made-up file with CRLF and LF endings and blank lines.
+    body = [HEADER] + [f"I{i}#P#AI#OPEN#G#{i}#{i + 5}" + ("\r" if i % 7 == 0 else "")
+                       for i in range(1, 400)] + ["", "######"]
+    (folder / "round1.psv").write_text("\n".join(body) + "\n")
+    (folder / "round2.psv").write_text(HEADER + "\nI#P#AI#OPEN#G#1#2")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+        split = S.lines_from_files(spark, str(tmp_path / "big"))
+        got = sorted((r.path.rsplit("/", 1)[-1], r.line_no, r.line) for r in split.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    whole = S.lines_from_files(spark, str(tmp_path / "big"), whole_files=True)
+    want = sorted((r.path.rsplit("/", 1)[-1], r.line_no, r.line) for r in whole.collect())
+    assert got == want
+    assert [l for (f, n, l) in got if f == "round1.psv"] == body
