@@ -165,6 +165,13 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
     return H.history_features(*star_tables(spark, root), sort=False)
 
 
+def _shared_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history written once to the shared checkpoint folder, for jobs that
+    read it in several branches: each branch would otherwise recompute it,
+    since differently pruned branches share no exchange."""
+    return cut_lineage(_history(spark, root))
+
+
 def entity_year_summary(spark: SparkSession, root: str) -> DataFrame:
     """Observations, rounds, rank range and final closing rank per entity-year."""
     return R.entity_year_summary(_history(spark, root))
@@ -210,7 +217,7 @@ def list_programs(spark: SparkSession, root: str) -> DataFrame:
 
 def select_program(spark: SparkSession, root: str, number: int = 1) -> DataFrame:
     """History rows of the programme with the given number."""
-    return T.select_program(_history(spark, root), number)
+    return T.select_program(_shared_history(spark, root), number)
 
 
 def final_round_series(spark: SparkSession, root: str) -> DataFrame:
@@ -236,17 +243,17 @@ def trend_band_summary(spark: SparkSession, root: str, rank: float = 25000) -> D
 def program_trend(spark: SparkSession, root: str, college_type: str = "NIT", number: int = 1,
                   rank: float = 25000) -> DataFrame:
     """Chart data of one college type and numbered programme."""
-    return T.program_trend(_history(spark, root), college_type, number, rank)
+    return T.program_trend(_shared_history(spark, root), college_type, number, rank)
 
 
 def trend_request_checks(spark: SparkSession, root: str) -> DataFrame:
     """Validity and first failing check of every trend request."""
-    return T.trend_request_checks(read_table(spark, root, "trend_requests"), _history(spark, root))
+    return T.trend_request_checks(read_table(spark, root, "trend_requests"), _shared_history(spark, root))
 
 
 def trend_requests_report(spark: SparkSession, root: str) -> DataFrame:
     """Chart data answering every valid trend request at once."""
-    return T.trend_requests_report(read_table(spark, root, "trend_requests"), _history(spark, root))
+    return T.trend_requests_report(read_table(spark, root, "trend_requests"), _shared_history(spark, root))
 
 
 # --- snapshot ingest ------------------------------------------------------------
@@ -331,24 +338,24 @@ def upsert_snapshots(spark: SparkSession, root: str, target: str | None = None)
 
 
 def _prepared(spark: SparkSession, root: str) -> DataFrame:
-    return M.prepare_model_table(_history(spark, root))
+    return M.prepare_model_table(_shared_history(spark, root))
 
 
 def impute_prev_year_rank(spark: SparkSession, root: str) -> DataFrame:
     """History with missing previous-year ranks filled by entity and overall means."""
-    return M.impute_prev_year_rank(_history(spark, root)).select(
+    return M.impute_prev_year_rank(_shared_history(spark, root)).select(
         "college_name", "academic_program_name", "year", "round", "opening_rank",
         "closing_rank", "prev_year_closing_rank")
 
 
 def category_indicators(spark: SparkSession, root: str) -> DataFrame:
     """Category lists of the college and programme indicators, with positions."""
-    return M.category_indicators(_history(spark, root))
+    return M.category_indicators(_shared_history(spark, root))
 
 
 def standardize_stats(spark: SparkSession, root: str) -> DataFrame:
     """Mean and population deviation of the nine scaled history columns."""
-    return M.standardize_stats(M.impute_prev_year_rank(_history(spark, root)))
+    return M.standardize_stats(M.impute_prev_year_rank(_shared_history(spark, root)))
 
 
 def prepare_model_table(spark: SparkSession, root: str) -> DataFrame:
@@ -363,13 +370,13 @@ def year_split(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every prepared row with its assembled feature vector."""
-    hist = _history(spark, root)
+    hist = _shared_history(spark, root)
     return M.feature_vectors(M.prepare_model_table(hist), M.category_indicators(hist))
 
 
 def decode_indicators(spark: SparkSession, root: str) -> DataFrame:
     """Names read back from each prepared row's indicator blocks."""
-    hist = _history(spark, root)
+    hist = _shared_history(spark, root)
     return M.decode_indicators(M.prepare_model_table(hist), M.category_indicators(hist))
 
 
@@ -439,7 +446,7 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_entity_state(spark: SparkSession, root: str) -> DataFrame:
     """Last known lag values per college and programme, retargeted to 2025 round 6."""
-    return P.latest_entity_state(M.impute_prev_year_rank(_history(spark, root)))
+    return P.latest_entity_state(M.impute_prev_year_rank(_shared_history(spark, root)))
 
 
 def forecast_closing_ranks(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
