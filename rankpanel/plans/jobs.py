@@ -544,3 +544,8 @@ def seat_type_closing_ratio(spark: SparkSession, root: str) -> DataFrame:
 def rank_admission_options(spark: SparkSession, root: str, rank: float = 25000) -> DataFrame:
     """Pairs whose last final-round closing rank admits a candidate of ``rank``."""
     return T.rank_admission_options(_history(spark, root), rank)
+
+
+def quota_closing_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Home-state against other-state closing ranks per entity and period."""
+    return R.quota_closing_gap(read_table(spark, root, "rankings"))

@@ -36,6 +36,7 @@ PLAIN = {
     "classify_institutes": "operators/classify_institutes.sql",
     "snapshot_file_periods": "sources/snapshot_file_periods.sql",
     "seat_type_closing_ratio": "operators/seat_type_closing_ratio.sql",
+    "quota_closing_gap": "operators/quota_closing_gap.sql",
 }
 
 OVER_HISTORY = {
