@@ -84,11 +84,6 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
-def collapse_ws(c: Column) -> Column:
-    """Collapse every run of Unicode white space into one space and trim the ends."""
-    return strip_ws(F.regexp_replace(c, UNICODE_SPACE_RUN, " "))
-
-
 def round_half_even_long(c: Column) -> Column:
     """Round half to even and cast to a 64-bit integer."""
     return F.bround(c, 0).cast("long")

@@ -116,19 +116,6 @@ def year_features(yearly: DataFrame, entity=ENTITY,
                         .otherwise(F.lit(weights[0]) * prev_avg + F.lit(weights[1]) * prev2_avg)))
 
 
-def round_features(rounds: DataFrame, entity=ENTITY) -> DataFrame:
-    """Final-round flag and the round lookups under both rules, per (entity, year, round)."""
-    w_all = Window.partitionBy(*entity, "year")
-    w_prev = w_all.orderBy("round").rangeBetween(-1, -1)
-    first_round = F.col("round") == 1
-    return (rounds
-            .withColumn("final_round", F.max("round").over(w_all))
-            .withColumn("prev_first", F.max("c_first").over(w_prev))
-            .withColumn("prev_same", F.max("c_same").over(w_prev))
-            .withColumn("c1_first", F.max(F.when(first_round, F.col("c_first"))).over(w_all))
-            .withColumn("c1_same", F.max(F.when(first_round, F.col("c_same"))).over(w_all)))
-
-
 def entity_features(rankings: DataFrame, entity=ENTITY,
                     weights: tuple[float, float] = (0.6, 0.4)) -> DataFrame:
     """All entity-level features keyed by (entity, year, round), from one scan.
@@ -234,11 +221,6 @@ def history_features(rankings: DataFrame, colleges: DataFrame, programs: DataFra
     return out.orderBy(*history_order_cols()) if sort else out
 
 
-def history_from_star(star: tuple[DataFrame, DataFrame, DataFrame], lookup: str = "first_row") -> DataFrame:
-    rankings, colleges, programs = star
-    return history_features(rankings, colleges, programs, lookup=lookup)
-
-
 # --- entity-level operators, each a view of the same aggregated tables ----------
 
 

@@ -4,7 +4,9 @@ A captured page is (page_id, url, html). Only http and https captures are
 read, and only the first ``<table>`` of a page counts. The URL check and a
 cheap test for the text ``<table`` run as JVM expressions; only pages that
 may hold a table reach Python, where the standard-library HTML parser walks
-the first table in Arrow batches (``mapInPandas``).
+the first table in Arrow batches (``mapInPandas``). Input batches are capped
+in bytes by ``spark.sql.execution.arrow.maxBytesPerBatch``, so large pages do
+not build large batches.
 """
 
 from __future__ import annotations

@@ -42,10 +42,6 @@ _END = "\u0001\u0002\u0003"
 # Split on '#' outside double quotes (used for header lines of any width).
 _SPLIT_OUTSIDE_QUOTES = r'#(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
-LOADED_SCHEMA = ("id bigint, institute string, academic_program_name string, quota string, "
-                 "seat_type string, gender string, opening_rank double, closing_rank double, "
-                 "year int, round int, source_path string, source_line int")
-
 # Bits left for the line number in a load id.
 _LINE_BITS = 32
 # Lines per block when numbering a file's rows without gaps.
