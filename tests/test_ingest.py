@@ -149,3 +149,45 @@ def test_line_reader_numbers_across_splits(spark, tmp_path):
     want = sorted((r.path.rsplit("/", 1)[-1], r.line_no, r.line) for r in whole.collect())
     assert got == want
     assert [l for (f, n, l) in got if f == "round1.psv"] == body
+
+
+def test_dropped_and_parsed_lines_match_plain_loader(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    rows = pq.read_table(f"{folder}/snapshot_lines.parquet").to_pylist()
+    loaded, skipped = BF.load(rows)
+    dropped = {(r.path, r.line_no): r.reason for r in jobs.drop_malformed_lines(spark, folder).collect()}
+    assert dropped == {k: v for k, v in skipped.items() if v in ("short", "blank")}
+    parsed = {(r.path, r.line_no): (r.opening_rank, r.closing_rank, r.rejected)
+              for r in jobs.parse_rank_fields(spark, folder).collect()}
+    want = {k: (v[5], v[6], False) for k, v in loaded.items()}
+    want.update({k: (None, None, True) for k, v in skipped.items() if v == "bad_rank"})
+    assert parsed == want
+
+
+def test_load_to_history_matches_sql_on_loaded_rows(spark, data_dir, tmp_path):
+    from helpers import duck, norm, rows_of
+    from rankpanel.plans import chains as C
+    from rankpanel.sql import history_sql
+    folder = f"{data_dir}/sf0.01"
+    flat = C.loaded_flat(read_lines(spark, folder))
+    flat.write.parquet(str(tmp_path / "flat"))
+    con = duck(folder)
+    # The star schema in SQL: one id per exact name, numbered by name.
+    con.execute(f"""CREATE OR REPLACE VIEW flat AS SELECT * FROM '{tmp_path}/flat/*.parquet'""")
+    con.execute("""CREATE OR REPLACE VIEW colleges AS
+        SELECT row_number() OVER (ORDER BY institute) AS id, institute AS name
+        FROM (SELECT DISTINCT institute FROM flat)""")
+    con.execute("""CREATE OR REPLACE VIEW academic_programs AS
+        SELECT row_number() OVER (ORDER BY academic_program_name) AS id, academic_program_name AS name
+        FROM (SELECT DISTINCT academic_program_name FROM flat)""")
+    con.execute("""CREATE OR REPLACE VIEW rankings AS
+        SELECT f.id, c.id AS college_id, p.id AS academic_program_name_id, f.quota, f.seat_type,
+               f.gender, f.opening_rank, f.closing_rank, f.year, f.round
+        FROM flat f JOIN colleges c ON c.name = f.institute
+        JOIN academic_programs p ON p.name = f.academic_program_name""")
+    want = [norm(tuple(r)) for r in con.execute(history_sql()).fetchall()]
+    assert rows_of(jobs.load_to_history(spark, folder)) == want
+
+
+def read_lines(spark, folder):
+    return spark.read.parquet(f"{folder}/snapshot_lines.parquet")
