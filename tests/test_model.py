@@ -90,3 +90,13 @@ def test_forest_laws_and_round_trip(spark, prepared):
     raw_lo, raw_hi = M.training_rows(prep).agg(F.min("raw_closing_rank"), F.max("raw_closing_rank")).first()
     assert all(round(raw_lo) - 1 <= p <= round(raw_hi) + 1 for p in preds)
     assert {(r.year, r.round) for r in report} == {(2025, 6)}
+
+
+def test_refresh_chain_forecasts_every_entity(spark, data_dir):
+    from rankpanel.plans import jobs
+    folder = f"{data_dir}/sf0.001"
+    report = jobs.refresh_forecast_end_to_end(spark, folder).collect()
+    hist = jobs.load_to_history(spark, folder)
+    assert len(report) == hist.select("college_name", "academic_program_name").distinct().count()
+    preds = [r.predicted_closing_rank for r in report]
+    assert preds == sorted(preds) and all(p is not None for p in preds)
