@@ -1 +1,2 @@
-"""Operators of the cut-off panel library."""
+"""DataFrame-to-DataFrame operators: star schema, history features, quality
+and summary reports, trend charts, model preparation and forecasting."""

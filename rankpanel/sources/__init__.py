@@ -1 +1,2 @@
-"""Sources of the cut-off panel library."""
+"""Inputs and outputs: stored tables, snapshot files, captured result pages,
+partitioned writes, merges by natural key and CSV stages."""
