@@ -22,7 +22,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankpanel.functions.columns import with_one_row
+from rankpanel.functions.columns import college_type, with_one_row
 from rankpanel.session import spread
 
 NAMES = ("college_name", "academic_program_name")
@@ -283,3 +283,14 @@ def decode_indicators(prepared: DataFrame, categories: DataFrame) -> DataFrame:
                .join(labels, f"_{n}_pos", "left"))
     return out.select(*NAMES, "year", "round", "raw_opening_rank", "raw_closing_rank",
                       *[f"decoded_{n}" for n in NAMES])
+
+
+def error_by_college_type(scored: DataFrame, label: str = LABEL,
+                          prediction: str = "prediction") -> DataFrame:
+    """Holdout error per college type and programme: rows, MAE and RMSE, in
+    scaled units, to show where the forest is weakest."""
+    e = F.col(label) - F.col(prediction)
+    return (scored.withColumn("college_type", college_type(F.col("college_name")))
+            .groupBy("college_type", "academic_program_name")
+            .agg(F.count("*").alias("n"), F.avg(F.abs(e)).alias("mae"),
+                 F.sqrt(F.avg(e * e)).alias("rmse")))

@@ -549,3 +549,10 @@ def rank_admission_options(spark: SparkSession, root: str, rank: float = 25000)
 def quota_closing_gap(spark: SparkSession, root: str) -> DataFrame:
     """Home-state against other-state closing ranks per entity and period."""
     return R.quota_closing_gap(read_table(spark, root, "rankings"))
+
+
+def forecast_error_by_college_type(spark: SparkSession, root: str) -> DataFrame:
+    """Test-year error of the trained forest per college type and programme."""
+    path, prepared = trained_forest(spark, root)
+    scored = M.score(M.load_model(spark, path).model, M.test_rows(prepared))
+    return M.error_by_college_type(scored)

@@ -90,6 +90,11 @@ def test_forest_laws_and_round_trip(spark, prepared):
     raw_lo, raw_hi = M.training_rows(prep).agg(F.min("raw_closing_rank"), F.max("raw_closing_rank")).first()
     assert all(round(raw_lo) - 1 <= p <= round(raw_hi) + 1 for p in preds)
     assert {(r.year, r.round) for r in report} == {(2025, 6)}
+    by_type = M.error_by_college_type(scored).collect()
+    assert sum(r.n for r in by_type) == scored.count()
+    assert all(r.mae <= r.rmse + 1e-12 for r in by_type)
+    total_sq = sum(r.rmse ** 2 * r.n for r in by_type) / scored.count()
+    assert math.isclose(total_sq, m.mse, rel_tol=1e-9)
 
 
 def test_refresh_chain_forecasts_every_entity(spark, data_dir):
