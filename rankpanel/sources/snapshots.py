@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from rankpanel.functions.columns import strip_ws
+from rankpanel.session import cut_lineage
 
 # Header of a snapshot file after normalisation, in file order.
 EXPECTED_COLUMNS = ("institute", "academic_program_name", "quota", "seat_type", "gender",
@@ -310,8 +311,11 @@ def duplicate_file_copies(lines: DataFrame) -> DataFrame:
     """Accepted files that are line-for-line copies of each other.
 
     Files are grouped by line count and two order-aware 64-bit fingerprints;
-    every member is then checked line by line against the group's first path,
-    so the result is exact and no pairs of files are formed.
+    every member is then checked line by line against its group's first path,
+    so no pairs of files are formed. Members that fail the check (a
+    fingerprint collision) are grouped again among themselves and checked
+    against their own first path, until every member passes; the result is
+    exact.
     """
     files = accepted_files(lines).select("path")
     ln = lines.join(files, "path", "inner").select("path", "line_no", "line")
@@ -319,18 +323,29 @@ def duplicate_file_copies(lines: DataFrame) -> DataFrame:
               .agg(F.count("*").alias("lines"),
                    F.bit_xor(F.xxhash64("line_no", "line")).alias("_h1"),
                    F.bit_xor(F.xxhash64(F.lit(1), "line", "line_no")).alias("_h2")))
-    groups = (prints.groupBy("lines", "_h1", "_h2")
-              .agg(F.min("path").alias("first_path"), F.count("*").alias("_members"))
-              .filter(F.col("_members") > 1))
-    members = prints.join(groups, ["lines", "_h1", "_h2"]).select("path", "first_path", "lines")
-    others = members.filter(F.col("path") != F.col("first_path"))
-    first_lines = ln.select(F.col("path").alias("first_path"), "line_no",
-                            F.col("line").alias("_first_line"))
-    same = (others.join(ln, "path")
+    key = ["lines", "_h1", "_h2", "_pass"]
+    pending = prints.withColumn("_pass", F.lit(0))
+    verified = None
+    for attempt in range(64):
+        groups = (pending.groupBy(*key)
+                  .agg(F.min("path").alias("first_path"), F.count("*").alias("_members"))
+                  .filter(F.col("_members") > 1))
+        members = pending.join(groups, key).select("path", "first_path", "lines", "_h1", "_h2")
+        others = members.filter(F.col("path") != F.col("first_path"))
+        first_lines = ln.select(F.col("path").alias("first_path"), "line_no",
+                                F.col("line").alias("_first_line"))
+        # One row per member; written once, as it is read by the check and the result.
+        checked = cut_lineage(
+            others.join(ln, "path")
             .join(first_lines, ["first_path", "line_no"], "left")
-            .groupBy("path", "first_path", "lines")
-            .agg(F.count_if(F.col("line") == F.col("_first_line")).alias("_equal"))
-            .filter(F.col("_equal") == F.col("lines")))
-    return (same.groupBy("first_path", "lines")
+            .groupBy("path", "first_path", "lines", "_h1", "_h2")
+            .agg(F.count_if(F.col("line") == F.col("_first_line")).alias("_equal")))
+        same = checked.filter(F.col("_equal") == F.col("lines")).select("path", "first_path", "lines")
+        verified = same if verified is None else verified.unionByName(same)
+        failed = checked.filter(F.col("_equal") != F.col("lines"))
+        if failed.limit(1).count() == 0:
+            break
+        pending = failed.select("path", "lines", "_h1", "_h2", F.lit(attempt + 1).alias("_pass"))
+    return (verified.groupBy("first_path", "lines")
             .agg(F.sort_array(F.collect_list("path")).alias("copies"))
             .select("first_path", "copies", F.col("lines").cast("int")))
