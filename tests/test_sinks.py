@@ -74,3 +74,16 @@ def test_flat_and_loaded_history(spark, data_dir):
     fact, colleges, programs = C.STAR.build_star(cut)
     assert rows_of(flat) == rows_of(H.history_features(fact, colleges, programs))
     assert jobs.load_to_history(spark, folder).count() > 0
+
+
+def test_reload_by_partition_leaves_one_load(spark, data_dir):
+    lines = read_table(spark, f"{data_dir}/sf0.001", "snapshot_lines")
+    loaded = S.load_snapshots(lines)
+    target = work_dir(spark, "reload")
+    sinks.write_partitioned(loaded, target, mode="overwrite")
+    periods = [(r.year, r.round) for r in loaded.select("year", "round").distinct().collect()]
+    for y, r in periods[:12]:
+        part = loaded.filter((F.col("year") == y) & (F.col("round") == r))
+        sinks.write_partitioned(part, target, mode="overwrite")
+    got = spark.read.parquet(target).select(*jobs.LOADED_COLUMNS)
+    assert sorted_rows(rows_of(got)) == sorted_rows(rows_of(loaded.select(*jobs.LOADED_COLUMNS)))
