@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 import bruteforce as BF
 from rankpanel.plans import jobs
