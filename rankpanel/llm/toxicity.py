@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rankpanel.llm.common import settled
 
-SAMPLE = 12_000  # labelled texts used for fitting, chosen by a hash of their ids
+SAMPLE = 20_000  # labelled texts used for fitting, chosen by a hash of their ids
 FEATURES = 400  # words that tell toxic texts from others best
 GRADES = (3, 5)  # a toxic text with so many telling words is of the second, of the third grade
 WORD = re.compile(r"[^\W\d_]+")
