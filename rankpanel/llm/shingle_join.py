@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from rankpanel.llm.common import SHINGLE_WORDS, WordHashes, components, settled, shingles, utf8
 
 RANKED = 1 << 17  # frequent shingles that are moved to the end of the common order
-LOCAL_SHARE = 500  # one text in so many makes a shingle frequent within a batch
+NEED = 2  # common shingles that a pair must show, where its sizes allow, before it is verified
+OFTEN = 3  # texts of one batch that make a shingle worth counting
 
 
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
@@ -28,7 +29,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             sets = [np.unique(shingles(hashes.of(t))) for t in utf8(batch.column("text")) if t]
             values, counts = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
-            often = counts >= max(4, len(sets) // LOCAL_SHARE)
+            often = counts >= OFTEN
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["token", "n"])
 
@@ -66,13 +67,12 @@ def link_documents(docs: DataFrame, percent: int = 75, k: int = SHINGLE_WORDS) -
         rank = np.argsort(last.value)
         known = last.value[rank]
         for batch in batches:
-            sizes, copies, edges, heads = [], [], [], []
+            sizes, copies, heads = [], [], []
             for text in utf8(batch.column("text")):
                 own = np.unique(shingles(hashes.of(text or b""), k))
                 n = len(own)
                 sizes.append(n)
                 copies.append(xxhash.xxh3_128_digest(own.tobytes()))
-                edge = 1 << 31
                 if n:
                     length = prefix_length(n, percent)
                     if len(known):
@@ -80,31 +80,23 @@ def link_documents(docs: DataFrame, percent: int = 75, k: int = SHINGLE_WORDS) -
                         late = known[at] == own
                         if late.any():
                             own = np.concatenate([own[~late], own[late][np.argsort(rank[at[late]])]])
-                            n -= int(late.sum())
                     own = own[:length]
-                    if length <= n:
-                        edge = int(own[-1]) >> 33
-                else:
-                    own = own[:0]
-                edges.append(edge)
                 heads.append(own.view(np.int64))
             offsets = np.cumsum([0, *map(len, heads)]).astype(np.int32)
             head = pa.ListArray.from_arrays(offsets, np.concatenate([*heads, np.empty(0, np.int64)]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(copies, pa.binary()),
-                 pa.array(edges, pa.int64()), head], ["doc_id", "n", "copy", "edge", "head"])
+                 head], ["doc_id", "n", "copy", "head"])
 
-    texts = settled(docs.mapInArrow(describe, "doc_id long, n int, copy binary, edge long, head array<long>")
+    texts = settled(docs.mapInArrow(describe, "doc_id long, n int, copy binary, head array<long>")
                     .withColumn("prefix", F.xxhash64("n", "head")), "sets")
     usable = texts.where("n > 0 AND doc_id IS NOT NULL")
-    sets = usable.groupBy("n", "copy", "prefix", "edge").agg(F.min("doc_id").alias("set_id"))
-    groups = sets.groupBy("n", "prefix", "edge").agg(F.min("set_id").alias("grp"))
-    members = settled(sets.join(groups, ["n", "prefix", "edge"]).select("set_id", "grp", "n", "edge"), "members")
-    group_rows = members.where("set_id = grp").select("grp", "n", "edge")
-
-    heads = usable.join(group_rows.select(F.col("grp").alias("doc_id"), "n", "edge"),
-                        ["doc_id", "n", "edge"], "left_semi")
-    entries = (heads.select(F.col("doc_id").alias("grp"), "n", F.explode("head").alias("token"))
+    sets = usable.groupBy("n", "copy", "prefix").agg(F.min("doc_id").alias("set_id"))
+    groups = sets.groupBy("n", "prefix").agg(F.min("set_id").alias("grp"))
+    members = settled(sets.join(groups, ["n", "prefix"]).select("set_id", "grp", "n"), "members")
+    firsts = members.where("set_id = grp").select(F.col("grp").alias("doc_id"), "n")
+    heads = usable.join(firsts, ["doc_id", "n"], "left_semi")
+    entries = (heads.select(F.col("doc_id").alias("grp"), "n", F.posexplode("head").alias("pos", "token"))
                .repartition("token"))
     shared = (entries.groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
               .where("low < high").select("token"))
@@ -114,8 +106,8 @@ def link_documents(docs: DataFrame, percent: int = 75, k: int = SHINGLE_WORDS) -
     step = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
     first = entries.groupBy("token", step.alias("step")).agg(F.min("grp").alias("b"))
     stars = (entries.withColumn("step", step).join(first, ["token", "step"]).where("grp != b")
-             .groupBy(F.col("grp").alias("a"), "b", "n").agg(F.count("*").alias("common"))
-             .where(F.col("common") * 400 >= F.col("n") * (100 - percent)).select("a", "b")
+             .groupBy(F.col("grp").alias("a"), "b").agg(F.count("*").alias("common"))
+             .groupBy("a").agg(F.max_by("b", F.struct("common", -F.col("b"))).alias("b"))
              .union(members.where("set_id != grp").select("set_id", "grp")))
     links = verified(stars, docs, percent, k)
     placed = settled(members.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -126,24 +118,20 @@ def link_documents(docs: DataFrame, percent: int = 75, k: int = SHINGLE_WORDS) -
     families = placed.groupBy("grp").agg(
         (F.min("root") != F.max("root")).alias("mixed"), F.min("root").alias("root")).select(
         "grp", F.struct("mixed", F.when(F.col("mixed"), F.col("grp")).otherwise(F.col("root"))).alias("family"))
-    entries = entries.join(families, "grp").select("token", "family", "grp", "n")
-    kinds = entries.select("token", "family").distinct()
-    meeting = (kinds.withColumnRenamed("family", "a_family")
-               .join(kinds.withColumnRenamed("family", "b_family"), "token").where("a_family < b_family"))
+    entries = entries.join(families, "grp").select("token", "family", "n", "pos", "grp")
+    # Two sets link with ``overlap`` common shingles or more. Then the first ``need`` of them lie before
+    # this place in either set. Families are compared by place first, so that a large one counts few times.
+    kinds = entries.select("token", "family", "n", "pos").distinct()
+    sides = [kinds.select("token", *[F.col(c).alias(f"{s}_{c}") for c in ("family", "n", "pos")]) for s in "ab"]
+    overlap = f"ceil({percent} * (a_n + b_n) / {100 + percent})"
+    meeting = (sides[0].join(sides[1], "token").where("a_family < b_family")
+               .where(f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
+               .withColumn("need", F.expr(f"least({NEED}, {overlap} - ceil({percent} * greatest(a_n, b_n) / 100) + 1)"))
+               .where(f"a_pos < a_n - {overlap} + need AND b_pos < b_n - {overlap} + need"))
     for s in "ab":
-        meeting = meeting.join(entries.select("token", F.col("family").alias(f"{s}_family"), F.col("grp").alias(s),
-                                              F.col("n").alias(f"{s}_n")), ["token", f"{s}_family"])
-    met = (meeting.where(f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
-           .groupBy("a", "b", "a_n", "b_n").agg(F.count("*").alias("common")))
-    for s in "ab":
-        met = met.join(group_rows.select(F.col("grp").alias(s), F.col("n").alias(f"{s}_n"),
-                                         F.col("edge").alias(f"{s}_edge")), [s, f"{s}_n"])
-    # All common shingles up to the end of the lower prefix are counted; the rest of that set may be common too.
-    rest = {s: F.ceil(F.col(f"{s}_n") * percent / 100) - 1 for s in "ab"}
-    reach = F.col("common") + (F.when(F.col("a_edge") < F.col("b_edge"), rest["a"])
-                               .when(F.col("a_edge") > F.col("b_edge"), rest["b"])
-                               .otherwise(F.greatest(rest["a"], rest["b"])))
-    met = met.where(reach * (100 + percent) >= percent * (F.col("a_n") + F.col("b_n")))
+        meeting = meeting.join(entries.select("token", *[F.col(c).alias(f"{s}_{c}") for c in ("family", "n", "pos")],
+                                              F.col("grp").alias(s)), ["token", f"{s}_family", f"{s}_n", f"{s}_pos"])
+    met = meeting.groupBy("a", "b", "need").agg(F.count("*").alias("common")).where("common >= need")
     inside = placed.groupBy("grp").agg(F.countDistinct("root").alias("roots")).where("roots > 1")
     open_groups = met.select("a", "b").union(inside.select("grp", "grp"))
     for s in "ab":
