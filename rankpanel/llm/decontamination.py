@@ -73,6 +73,8 @@ class BenchmarkIndex:
         self.known = np.array(sorted(spread), np.uint64)
         self.weights = np.array([math.log(1 + len(sets) / spread[int(s)]) for s in self.known], np.float32)
         self.foreign = np.float32(math.log(1 + len(sets)))
+        self.sieve = np.zeros(1 << 20, bool)  # for the first bits of a shingle, whether the benchmark has such a one
+        self.sieve[self.known >> np.uint64(44)] = True
         self.items: dict[int, tuple[list, HammingBlocks]] = {}
         by_length = defaultdict(list)
         for i, length, own in sets:
@@ -100,9 +102,10 @@ class BenchmarkIndex:
 
     def search(self, own: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
         """Items in a text given by its shingles: id, similarity, first word, words."""
-        weight, hit = self.weigh(own)
-        if not hit.any():
+        likely = own[self.sieve[own >> np.uint64(44)]]
+        if not len(likely) or not self.weigh(likely)[1].any():
             return
+        weight, hit = self.weigh(own)
         total = np.concatenate([[0], np.cumsum(weight, dtype=np.float64)])
         shared = np.concatenate([[0], np.cumsum(weight * hit, dtype=np.float64)])
         summed = None
