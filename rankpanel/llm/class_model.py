@@ -15,7 +15,7 @@ from rankpanel.llm.common import settled, utf8
 
 END = b""  # counted after each text; no word is empty
 CLASSES = 32
-CLUSTERED = 1 << 15  # most frequent words that exchange classes; rarer words share one more class
+CLUSTERED = 1 << 14  # most frequent words that exchange classes; rarer words share one more class
 CONTEXTS = 128  # most frequent words that tell classes apart as the word before
 LISTED = 1 << 17  # most frequent words sent to every task; counts of rarer words are joined
 FLUSH = 1_000_000  # distinct words a task counts before it hands them on
@@ -138,8 +138,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counts = settled(count_words(train), "words")
     tokens, distinct = counts.agg(F.sum("n"), F.count("*")).first()
     tokens = tokens or 0
-    top = counts.orderBy(F.desc("n"), "word").limit(LISTED).collect()
-    words, number = [bytes(r["word"]) for r in top], np.array([r["n"] for r in top] + [0], float)
+    top = counts.orderBy(F.desc("n"), "word").limit(LISTED).toPandas()
+    words, number = [bytes(w) for w in top["word"]], np.append(top["n"].to_numpy(float), 0)
     if not tokens:
         words, number = [END], np.zeros(2)
     listed = spark.sparkContext.broadcast(Listed(words))

@@ -16,7 +16,6 @@ SHINGLE_WORDS = 5
 # Odd multipliers, one for each word of a shingle, so that word order counts.
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], dtype=np.uint64)
-CACHED_WORDS = 400_000
 
 
 def settled(df: DataFrame, name: str) -> DataFrame:
@@ -30,19 +29,10 @@ def settled(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-class WordHashes(dict):
-    """64-bit hash of each word, remembered while the table of words is small."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = h = xxhash.xxh3_64_intdigest(word)
-        return h
-
-    def of(self, text: bytes) -> np.ndarray:
-        """Hashes of the words of a UTF-8 text, A-Z lower-cased, cut at ASCII white space."""
-        words = text.lower().split()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def word_hashes(text: bytes) -> np.ndarray:
+    """64-bit hashes of the words of a UTF-8 text, A-Z lower-cased, cut at ASCII white space."""
+    words = text.lower().split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def utf8(column: pa.Array) -> list[bytes | None]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankpanel.llm.common import SHINGLE_WORDS, WordHashes, shingles, utf8
+from rankpanel.llm.common import SHINGLE_WORDS, shingles, utf8, word_hashes
 
 BITS = 64
 PORTION_BYTES = 8 << 20  # benchmark text searched for in one pass over the documents
@@ -66,8 +66,7 @@ class BenchmarkIndex:
     """Fingerprints of benchmark items by their length in words, and what verifies them."""
 
     def __init__(self, items: list[tuple[int, bytes]], threshold: float, radius: int):
-        hashes = WordHashes()
-        sets = [(i, len(w), shingles(w)) for i, text in items if len(w := hashes.of(text)) >= SHINGLE_WORDS]
+        sets = [(i, len(w), shingles(w)) for i, text in items if len(w := word_hashes(text)) >= SHINGLE_WORDS]
         spread = Counter(int(s) for _, _, own in sets for s in set(own.tolist()))
         self.threshold = threshold
         self.known = np.array(sorted(spread), np.uint64)
@@ -156,10 +155,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: fl
             BenchmarkIndex([(r[0], r[1].encode()) for r in part.collect()], threshold, radius))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hashes = WordHashes()
             for batch in batches:
                 found = [(row, *match) for row, text in enumerate(utf8(batch.column("text"))) if text
-                         for match in index.value.search(shingles(hashes.of(text)))]
+                         for match in index.value.search(shingles(word_hashes(text)))]
                 row, item, similarity, first, words = zip(*found, strict=True) if found else [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(item, pa.int64()),

@@ -58,7 +58,8 @@ def drop_repeated_runs(docs: DataFrame, window: int = 2, long_line: int = 200) -
                .groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("gone")))
     return (docs.drop("lines_removed").select(F.struct("*").alias("row"), key.alias("doc"))
             .join(repeats, "doc", "left")
-            .select("row.*", F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("lines_removed"), "gone")
-            .withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(
-                F.filter(lines, lambda x, i: ~F.array_contains("gone", i)), "\n")))
-            .drop("gone"))
+            .select("row", "gone", F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("lines_removed"),
+                    F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(F.filter(
+                        F.split("row.text", "\n"), lambda x, i: ~F.array_contains("gone", i)), "\n")).alias("text"))
+            .select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns
+                      if c != "lines_removed"], "lines_removed"))

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankpanel.llm.common import SHINGLE_WORDS, WordHashes, components, settled, shingles, utf8
+from rankpanel.llm.common import SHINGLE_WORDS, components, settled, shingles, utf8, word_hashes
 
 RANKED = 1 << 17  # frequent shingles that are moved to the end of the common order
 NEED = 2  # common shingles that a pair must show, where its sizes allow, before it is verified
@@ -25,9 +25,8 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     frequent overall is frequent in some batch, so each batch reports its own.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            sets = [np.unique(shingles(hashes.of(t))) for t in utf8(batch.column("text")) if t]
+            sets = [np.unique(shingles(word_hashes(t))) for t in utf8(batch.column("text")) if t]
             values, counts = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
             often = counts >= OFTEN
             yield pa.RecordBatch.from_arrays(
@@ -63,13 +62,12 @@ def link_documents(docs: DataFrame, percent: int = 75, k: int = SHINGLE_WORDS) -
     last = spark.sparkContext.broadcast(frequent_shingles(docs))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         rank = np.argsort(last.value)
         known = last.value[rank]
         for batch in batches:
             sizes, copies, heads = [], [], []
             for text in utf8(batch.column("text")):
-                own = np.unique(shingles(hashes.of(text or b""), k))
+                own = np.unique(shingles(word_hashes(text or b""), k))
                 n = len(own)
                 sizes.append(n)
                 copies.append(xxhash.xxh3_128_digest(own.tobytes()))
@@ -159,14 +157,14 @@ def verified(pairs: DataFrame, docs: DataFrame, percent: int, k: int) -> DataFra
     texts = settled(docs.join(ids, "doc_id", "left_semi"), "texts")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, last, other = WordHashes(), None, None
+        last = other = None
         for batch in batches:
             good = []
             for b, one, two in zip(batch.column("b").to_pylist(), utf8(batch.column("one")),
                                    utf8(batch.column("two")), strict=True):
                 if (b, two) != last:
-                    last, other = (b, two), np.unique(shingles(hashes.of(two or b""), k))
-                own = np.unique(shingles(hashes.of(one or b""), k))
+                    last, other = (b, two), np.unique(shingles(word_hashes(two or b""), k))
+                own = np.unique(shingles(word_hashes(one or b""), k))
                 both = len(own) + len(other)
                 union = len(np.unique(np.concatenate([own, other])))
                 good.append(union > 0 and 100 * (both - union) >= percent * union)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -83,8 +84,6 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     from the payload itself; a revisit gets its size from the response it
     refers to, and a null size where that is missing.
     """
-    import gzip
-
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = lambda x: int(m[1]) if (m := re.search(rb":(-?\d+)>", x or b"")) else None
         for batch in batches:
@@ -94,6 +93,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                          h[b"WARC-Payload-Digest"].decode().partition(":")[2] if h[b"WARC-Type"] == b"revisit"
                          else hashlib.sha256(body).hexdigest(), h[b"WARC-Type"].decode(), number(h.get(b"WARC-Refers-To")))
                         for h, body in records(gzip.decompress(content.as_py()))]
+                if not rows:
+                    continue
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
