@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankpanel.functions.columns import college_type, with_one_row
-from rankpanel.session import spread
 
 NAMES = ("college_name", "academic_program_name")
 
@@ -65,6 +64,8 @@ class ForestParams:
     min_instances_per_node: int = 1
     # Memory for split statistics per pass; more lets one pass split more nodes.
     max_memory_mb: int = 1024
+    # Partitions of the training rows; the model depends on them, not on the cluster.
+    partitions: int = 32
 
 
 def impute_group_mean(df: DataFrame, target: str, source: str, keys: tuple[str, ...],
@@ -202,7 +203,7 @@ def feature_stages(categories: DataFrame) -> list:
                 for n in NAMES]
     encoder = OneHotEncoder(inputCols=[f"_{n}_idx" for n in NAMES],
                             outputCols=[f"_{n}_vec" for n in NAMES],
-                            dropLast=True, handleInvalid="keep")
+                            dropLast=True, handleInvalid="error")
     assembler = VectorAssembler(inputCols=feature_columns(), outputCol="features")
     return [*indexers, encoder, assembler]
 
@@ -217,8 +218,10 @@ def fit_forest(train: DataFrame, categories: DataFrame,
                                    minInstancesPerNode=params.min_instances_per_node,
                                    maxMemoryInMB=params.max_memory_mb)
     pipe = Pipeline(stages=[*feature_stages(categories), forest])
-    # Every pass of the forest runs one task per partition of its input.
-    return pipe.fit(spread(_with_model_inputs(train)))
+    # Rows are sampled by partition: a fixed number of partitions and a fixed order give one model per seed.
+    order = [F.hash(*train.columns), *train.columns]
+    return pipe.fit(_with_model_inputs(train).repartition(params.partitions, *train.columns)
+                    .sortWithinPartitions(*order))
 
 
 def feature_vectors(prepared: DataFrame, categories: DataFrame) -> DataFrame:
@@ -265,7 +268,7 @@ class SavedModel:
 
 def load_model(spark: SparkSession, path: str) -> SavedModel:
     """Load what :func:`save_model` wrote; nothing is refitted."""
-    return SavedModel(PipelineModel.load(f"{path}/pipeline"),
+    return SavedModel(PipelineModel.read().session(spark).load(f"{path}/pipeline"),
                       spark.read.parquet(f"{path}/stats"),
                       spark.read.parquet(f"{path}/categories"))
 

@@ -123,9 +123,10 @@ def entity_year_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Fact table of the flat cut-off table; the dimensions come from the same split."""
-    fact, _, _ = STAR.build_star(read_table(spark, root, "cutoffs"))
-    return fact
+    """Split the flat cut-off table into a fact table and two dimensions, write all
+    three, and return the stored fact table."""
+    folder = work_dir(spark, "star")
+    return C.write_star(STAR.build_star(read_table(spark, root, "cutoffs")), folder)[0]
 
 
 def name_dimensions(spark: SparkSession, root: str) -> DataFrame:
@@ -449,10 +450,16 @@ def latest_entity_state(spark: SparkSession, root: str) -> DataFrame:
     return P.latest_entity_state(M.impute_prev_year_rank(_shared_history(spark, root)))
 
 
-def forecast_closing_ranks(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
-    """Forecast 2025 round 6 with the saved forest and write the sorted CSV report."""
-    path, prepared = trained_forest(spark, root)
-    saved = M.load_model(spark, path)
+def forecast_closing_ranks(spark: SparkSession, root: str, report: str | None = None,
+                           model: str | None = None) -> DataFrame:
+    """Forecast 2025 round 6 and write the sorted CSV report. ``model`` is the folder
+    of a saved forest, which then scores without training; otherwise one is fitted and saved."""
+    if model:
+        saved = M.load_model(spark, model)
+        prepared = M.prepare_model_table(_shared_history(spark, root), saved.stats)
+    else:
+        path, prepared = trained_forest(spark, root)
+        saved = M.load_model(spark, path)
     out = P.forecast_report(prepared, saved.model, saved.stats)
     report = report or work_dir(spark, "forecast-report")
     sinks.write_stage_csv(out, report)
@@ -522,10 +529,12 @@ def export_page_snapshots(spark: SparkSession, root: str, path: str | None = Non
 
 def scrape_to_rankings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Flat cut-off rows parsed from captured pages, appended to a flat table
-    partitioned by year and round; the stored rows are returned."""
+    partitioned by year and round, with the status of every page in ``status``
+    beside the rows; the stored rows are returned."""
     target = target or work_dir(spark, "scraped-cutoffs")
-    sinks.write_partitioned(PG.scrape_to_rankings(_pages(spark, root)), target, mode="append")
-    return spark.read.parquet(target).select(*SCRAPED_COLUMNS)
+    PG.page_scrape_status(_pages(spark, root)).write.mode("append").parquet(f"{target}/status")
+    sinks.write_partitioned(PG.scrape_to_rankings(_pages(spark, root)), f"{target}/rows", mode="append")
+    return spark.read.parquet(f"{target}/rows").select(*SCRAPED_COLUMNS)
 
 
 # --- further analyses -----------------------------------------------------------

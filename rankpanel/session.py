@@ -59,15 +59,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's cores when it has fewer partitions.
-
-    Input that already has enough partitions (a table stored as many files,
-    the output of a wide shuffle) is returned unchanged, so no shuffle is
-    added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

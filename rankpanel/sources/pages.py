@@ -228,7 +228,9 @@ def write_page_files(lines: DataFrame, path: str) -> None:
      .select("page_id", "line").write.mode("errorifexists").partitionBy("page_id").text(path))
 
 
-# Year and round of a results page, from '/<yyyy>/round-<n>/' in its URL.
+# The path of a URL, without scheme, host, query and fragment.
+URL_PATH_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)"
+# Year and round of a results page, from '/<yyyy>/round-<n>/' in its URL's path.
 URL_PERIOD_PATTERN = r"/([0-9]{4})/round-([0-9]+)/"
 
 
@@ -238,10 +240,11 @@ def scrape_to_rankings(pages: DataFrame) -> DataFrame:
     Row 1 of each table is its header and is dropped; the other rows are
     joined with '#' and parsed exactly like snapshot data lines.
     """
-    with_period = pages.filter(F.col("url").rlike(URL_PERIOD_PATTERN)).select(
+    path = F.regexp_extract("url", URL_PATH_PATTERN, 1)
+    with_period = pages.filter(path.rlike(URL_PERIOD_PATTERN)).select(
         "page_id", "url", "html",
-        F.regexp_extract("url", URL_PERIOD_PATTERN, 1).try_cast("int").alias("year"),
-        F.regexp_extract("url", URL_PERIOD_PATTERN, 2).try_cast("int").alias("round"))
+        F.regexp_extract(path, URL_PERIOD_PATTERN, 1).try_cast("int").alias("year"),
+        F.regexp_extract(path, URL_PERIOD_PATTERN, 2).try_cast("int").alias("round"))
     rows = scrape_page_tables(with_period.select("page_id", "url", "html"))
     lines = table_lines(rows.filter(F.col("row_no") > 1))
     periods = with_period.select("page_id", "year", "round")

@@ -13,6 +13,8 @@ collected; the only windows run over per-file or per-block summary tables.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -40,8 +42,9 @@ SENTINEL_RANK_TEXT = "Gender-Neutral"
 # fields the line had fewer than seven.
 _END = "\u0001\u0002\u0003"
 
-# Split on '#' outside double quotes (used for header lines of any width).
-_SPLIT_OUTSIDE_QUOTES = r'#(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field of a header line after its '#' (one is put before the line): quoted when it starts with a double quote that is closed
+# before the next '#' or the end, else everything up to the next '#'.
+_HEADER_FIELD = r'#("(?:[^"]|"")*"(?=#|$)|[^#]*)'
 
 # Bits left for the line number in a load id.
 _LINE_BITS = 32
@@ -284,7 +287,8 @@ def normalize_headers(lines: DataFrame) -> DataFrame:
     """Normalised header fields of every accepted file and whether they match."""
     files = accepted_files(lines).select("path")
     head = lines.filter(F.col("line_no") == 1).join(files, "path", "inner")
-    fields = F.split(without_cr(F.col("line")), _SPLIT_OUTSIDE_QUOTES, -1)
+    fields = F.regexp_extract_all(F.concat(F.lit("#"), without_cr(F.col("line"))),
+                                  F.lit(_HEADER_FIELD), F.lit(1))
 
     def unquote(x: Column) -> Column:
         inner = F.regexp_extract(x, r'^"(.*)"$', 1)
@@ -326,7 +330,7 @@ def duplicate_file_copies(lines: DataFrame) -> DataFrame:
     key = ["lines", "_h1", "_h2", "_pass"]
     pending = prints.withColumn("_pass", F.lit(0))
     verified = None
-    for attempt in range(64):
+    for attempt in count(1):
         groups = (pending.groupBy(*key)
                   .agg(F.min("path").alias("first_path"), F.count("*").alias("_members"))
                   .filter(F.col("_members") > 1))
@@ -345,7 +349,7 @@ def duplicate_file_copies(lines: DataFrame) -> DataFrame:
         failed = checked.filter(F.col("_equal") != F.col("lines"))
         if failed.limit(1).count() == 0:
             break
-        pending = failed.select("path", "lines", "_h1", "_h2", F.lit(attempt + 1).alias("_pass"))
+        pending = failed.select("path", "lines", "_h1", "_h2", F.lit(attempt).alias("_pass"))
     return (verified.groupBy("first_path", "lines")
             .agg(F.sort_array(F.collect_list("path")).alias("copies"))
             .select("first_path", "copies", F.col("lines").cast("int")))

@@ -12,7 +12,7 @@ replaced, and only by the replay of that same batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,11 +23,6 @@ from rankpanel.sources import snapshots as S
 LINES_SCHEMA = "path string, line_no int, line string, arrived_at timestamp"
 PAGES_SCHEMA = "page_id bigint, url string, captured_at timestamp, html string"
 
-# Load ids of streamed rows: batch id, file within the batch and line number
-# packed as (batch << 44) | (file << 28) | line.
-_FILE_SHIFT = 28
-_BATCH_SHIFT = 44
-
 
 def read_landing(spark: SparkSession, landing: str, schema: str,
                  files_per_batch: int = 1) -> DataFrame:
@@ -42,26 +37,27 @@ def _run(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return w.start()
 
 
-def _batch_load(batch: DataFrame, batch_id: int) -> DataFrame:
-    rows = S.loading_rows(batch)
-    files = rows.select("path").distinct()
-    # One row per file of this batch.
-    numbered = files.withColumn("_file", F.row_number().over(Window.orderBy("path")).cast("long"))
-    return (rows.join(numbered, "path")
-            .withColumn("id", (F.lit(batch_id).cast("long") * F.lit(1 << _BATCH_SHIFT))
-                        + F.col("_file") * F.lit(1 << _FILE_SHIFT) + F.col("line_no")))
+def _rows_before(spark: SparkSession, target: str, batch_id: int) -> int:
+    """Rows loaded by the batches before ``batch_id``, from their reports."""
+    if not sinks.table_exists(spark, f"{target}/report"):
+        return 0
+    earlier = spark.read.parquet(f"{target}/report").filter(F.col("batch") < batch_id)
+    return earlier.agg(F.sum("rows_inserted")).first()[0] or 0
 
 
 def stream_load_snapshots(lines: DataFrame, target: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Load streamed snapshot lines into ``target/rows`` (partitioned by batch,
     year and round) with per-file inserted and skipped counts in ``target/report``.
-    Late files load like any other; there is no watermark."""
+    Late files load like any other; there is no watermark. Ids go on without
+    gaps from batch to batch, whatever the number of files."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        parsed = _batch_load(batch, batch_id).persist()
-        loaded = parsed.filter("loads").select(
-            "id", *S.TEXT_COLUMNS, "opening_rank", "closing_rank", "year", "round",
+        parsed = S.loading_rows(batch).persist()
+        before = _rows_before(batch.sparkSession, target, batch_id)
+        loaded = S.assign_load_ids(parsed.filter("loads").select(
+            *S.TEXT_COLUMNS, "opening_rank", "closing_rank", "year", "round",
             F.col("path").alias("source_path"), F.col("line_no").alias("source_line"))
+        ).withColumn("id", F.col("id") + before)
         (loaded.write.mode("overwrite").partitionBy("year", "round")
          .parquet(f"{target}/rows/batch={batch_id}"))
         report = (parsed.groupBy("path", "year", "round")

@@ -1,20 +1,10 @@
-"""Small helpers: input widening and one-row attachment."""
+"""Small helpers: one-row attachment."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from rankpanel.functions.columns import with_one_row
-from rankpanel.session import spread
-
-
-def test_spread_only_widens_narrow_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread(wide).rdd.getNumPartitions() == cores * 2
-    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
 
 
 def test_with_one_row_keeps_every_row_once(spark):

@@ -53,7 +53,10 @@ def test_indicators_encode_and_decode(spark, prepared):
     vec = M.feature_vectors(unseen, cats).first().features
     n_num = 2 * len(M.NUMERIC_FEATURES)
     n_col = cats.filter(F.col("column") == "college_name").count()
+    n_prog = cats.filter(F.col("column") == "academic_program_name").count()
+    assert len(vec) == n_num + n_col + n_prog
     assert all(vec[i] == 0.0 for i in range(n_num, n_num + n_col))
+    assert sum(vec[i] for i in range(n_num + n_col, len(vec))) == 1.0
 
 
 def test_unscale_inverts_standardize(spark, prepared):
@@ -105,3 +108,12 @@ def test_refresh_chain_forecasts_every_entity(spark, data_dir):
     assert len(report) == hist.select("college_name", "academic_program_name").distinct().count()
     preds = [r.predicted_closing_rank for r in report]
     assert preds == sorted(preds) and all(p is not None for p in preds)
+
+
+def test_one_seed_gives_one_forest(spark, prepared):
+    hist, stats, cats, prep = prepared
+    train, test = M.training_rows(prep), M.test_rows(prep).limit(200).collect()
+    test = spark.createDataFrame(test, prep.schema)
+    runs = [[r.prediction for r in M.score(M.fit_forest(train.repartition(n), cats, SMALL), test).collect()]
+            for n in (2, 7)]
+    assert runs[0] == runs[1]
