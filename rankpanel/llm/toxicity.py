@@ -40,7 +40,7 @@ def fit_grades(x: np.ndarray, grade: np.ndarray, steps: int = 600, rate: float =
     for t in range(1, steps + 1):
         w, first, gaps = free[:x.shape[1]], free[x.shape[1]], np.exp(free[x.shape[1] + 1:])
         cuts = first + np.concatenate([[0.0], np.cumsum(gaps)])
-        below = np.column_stack([np.zeros(len(x)), sigmoid(cuts - (x @ w)[:, None]), np.ones(len(x))])
+        below = np.column_stack([np.zeros(len(x)), sigmoid(cuts - (x @ w.astype(x.dtype))[:, None]), np.ones(len(x))])
         low, high = below[rows, grade], below[rows, grade + 1]
         chance = np.maximum(high - low, 1e-12)
         by_cut = np.zeros((len(x), levels + 2))
@@ -48,7 +48,7 @@ def fit_grades(x: np.ndarray, grade: np.ndarray, steps: int = 600, rate: float =
         by_cut[rows, grade] -= low * (1 - low) / chance
         cut = by_cut[:, 1:-1].mean(0)
         later = cut[::-1].cumsum()[::-1]
-        slope = np.concatenate([x.T @ (low + high - 1) / len(x) - 2 * shrink * w, later[:1], later[1:] * gaps])
+        slope = np.concatenate([(low + high - 1).astype(x.dtype) @ x / len(x) - 2 * shrink * w, later[:1], later[1:] * gaps])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         free = free + rate * (mean / (1 - 0.9 ** t)) / (np.sqrt(square / (1 - 0.99 ** t)) + 1e-8)
     return free[:x.shape[1]], free[x.shape[1]] + np.concatenate([[0.0], np.cumsum(np.exp(free[x.shape[1] + 1:]))])
