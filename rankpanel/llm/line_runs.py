@@ -56,10 +56,13 @@ def drop_repeated_runs(docs: DataFrame, window: int = 2, long_line: int = 200) -
               .agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last"))
     repeats = (runs.join(firsts, ["mark", "content"]).where(place > F.col("first"))
                .groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("gone")))
+    # The places that stay are a set difference, so that a text of very many lines takes linear time.
+    stay = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "gone")
     return (docs.drop("lines_removed").select(F.struct("*").alias("row"), key.alias("doc"))
             .join(repeats, "doc", "left")
-            .select("row", "gone", F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("lines_removed"),
-                    F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(F.filter(
-                        F.split("row.text", "\n"), lambda x, i: ~F.array_contains("gone", i)), "\n")).alias("text"))
+            .withColumn("parts", F.when(F.col("gone").isNotNull(), F.split("row.text", "\n")))
+            .select("row", F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("lines_removed"),
+                    F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(
+                        F.array_join(F.transform(stay, lambda i: F.get("parts", i)), "\n")).alias("text"))
             .select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns
                       if c != "lines_removed"], "lines_removed"))
