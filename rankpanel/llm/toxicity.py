@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rankpanel.llm.common import settled
 
 SAMPLE = 20_000  # labelled texts used for fitting, chosen by a hash of their ids
-FEATURES = 400  # words that tell toxic texts from others best
+LEAD = 4  # standard errors between the shares of toxic and harmless texts that hold a telling word
 GRADES = (3, 5)  # a toxic text with so many telling words is of the second, of the third grade
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -22,50 +22,55 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_grades(x: np.ndarray, grade: np.ndarray, steps: int = 600, rate: float = 0.05,
+def fit_grades(row: np.ndarray, word: np.ndarray, words: int, grade: np.ndarray, steps: int = 600, rate: float = 0.05,
                shrink: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and rising thresholds with P(grade > k) = sigmoid(x weights - threshold k).
+    """Weights and rising thresholds with P(grade > k) = sigmoid(sum of a text's weights - threshold k).
 
-    One weight for each feature serves all thresholds. Fitted by gradient
+    Text ``row[i]`` holds word ``word[i]`` of ``words``; only such pairs are
+    kept. One weight for each word serves all thresholds. Fitted by gradient
     steps with momentum on the mean log-likelihood less ``shrink`` times the
     squared weights.
     """
     levels = int(grade.max()) if len(grade) else 0
-    free = np.zeros(x.shape[1] + levels)  # weights, first threshold, logarithms of the gaps
+    free = np.zeros(words + levels)  # weights, first threshold, logarithms of the gaps
     if not levels:
         return free, np.full(1, 40.0)
-    free[x.shape[1]] = np.log((grade == 0).sum() + 1) - np.log((grade > 0).sum() + 1)
+    free[words] = np.log((grade == 0).sum() + 1) - np.log((grade > 0).sum() + 1)
     mean, square = np.zeros_like(free), np.zeros_like(free)
-    rows = np.arange(len(grade))
+    each = np.arange(len(grade))
     for t in range(1, steps + 1):
-        w, first, gaps = free[:x.shape[1]], free[x.shape[1]], np.exp(free[x.shape[1] + 1:])
+        w, first, gaps = free[:words], free[words], np.exp(free[words + 1:])
         cuts = first + np.concatenate([[0.0], np.cumsum(gaps)])
-        below = np.column_stack([np.zeros(len(x)), sigmoid(cuts - (x @ w.astype(x.dtype))[:, None]), np.ones(len(x))])
-        low, high = below[rows, grade], below[rows, grade + 1]
+        total = np.bincount(row, w[word], len(grade))
+        below = np.column_stack([np.zeros(len(grade)), sigmoid(cuts - total[:, None]), np.ones(len(grade))])
+        low, high = below[each, grade], below[each, grade + 1]
         chance = np.maximum(high - low, 1e-12)
-        by_cut = np.zeros((len(x), levels + 2))
-        by_cut[rows, grade + 1] += high * (1 - high) / chance
-        by_cut[rows, grade] -= low * (1 - low) / chance
+        by_cut = np.zeros((len(grade), levels + 2))
+        by_cut[each, grade + 1] += high * (1 - high) / chance
+        by_cut[each, grade] -= low * (1 - low) / chance
         cut = by_cut[:, 1:-1].mean(0)
         later = cut[::-1].cumsum()[::-1]
-        slope = np.concatenate([(low + high - 1).astype(x.dtype) @ x / len(x) - 2 * shrink * w, later[:1], later[1:] * gaps])
+        pull = np.bincount(word, (low + high - 1)[row], words) / len(grade)
+        slope = np.concatenate([pull - 2 * shrink * w, later[:1], later[1:] * gaps])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         free = free + rate * (mean / (1 - 0.9 ** t)) / (np.sqrt(square / (1 - 0.99 ** t)) + 1e-8)
-    return free[:x.shape[1]], free[x.shape[1]] + np.concatenate([[0.0], np.cumsum(np.exp(free[x.shape[1] + 1:]))])
+    return free[:words], free[words] + np.concatenate([[0.0], np.cumsum(np.exp(free[words + 1:]))])
 
 
 def learn_severity(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], np.ndarray]:
     """Word weights and thresholds from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     Labels say only whether a text is toxic. Toxic texts are graded by how many
-    distinct words they hold that occur mostly in toxic texts.
+    distinct words they hold that occur mostly in toxic texts. Texts of the same
+    words count once, and every word that tells toxic texts from others has a
+    weight, so that many copies of one text don't displace the words of others.
     """
     spread = F.xxhash64(F.lit(3), "doc_id")
     sample = settled(labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")
                      .agg(F.max("toxic").alias("toxic")).orderBy(spread, "doc_id").limit(SAMPLE), "labelled")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
     texts = settled(docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-                    .select("toxic", words.alias("words")), "samples")
+                    .select("toxic", F.array_sort(words).alias("words")).distinct(), "samples")
     n = dict(texts.groupBy("toxic").count().collect())
     bad, good = n.get(1, 0), n.get(0, 0)
     if not bad or not good:
@@ -74,16 +79,23 @@ def learn_severity(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float]
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     rate = (F.col("bad") + F.col("good")) / (bad + good)
     lead = (F.col("bad") / bad - F.col("good") / good) / F.sqrt(rate * (1 - rate) * (1 / bad + 1 / good) + 1e-12)
-    told = counts.withColumn("lead", lead).where("abs(lead) >= 4").orderBy(F.desc(F.abs("lead")), "word").limit(FEATURES).collect()
+    told = counts.withColumn("lead", lead).where(F.abs("lead") >= LEAD).orderBy("word").collect()
     place = {r["word"]: i for i, r in enumerate(told)}
     telling = np.array([r["lead"] > 0 and r["bad"] > r["good"] for r in told], bool)
-    rows = texts.select("toxic", F.array_intersect("words", F.lit(list(place)).cast("array<string>")).alias("words")).collect()
-    x = np.zeros((len(rows), len(place)), np.float32)
-    for row, own in zip(x, rows, strict=True):
-        row[[place[w] for w in own["words"]]] = 1
-    found = x[:, telling].sum(1)
-    grade = np.array([r["toxic"] for r in rows]) * (1 + sum((found >= g).astype(int) for g in GRADES))
-    weights, cuts = fit_grades(x, np.unique(grade, return_inverse=True)[1])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [[place[w] for w in own if w in place] for own in batch.column("words").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic").cast(pa.int32()), pa.array(found, pa.list_(pa.int32()))],
+                                             ["toxic", "places"])
+
+    held = texts.mapInArrow(look_up, "toxic int, places array<int>").toArrow()
+    places = held.column("places").combine_chunks()
+    row = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
+    word = places.flatten().to_numpy().astype(np.int64)
+    found = np.bincount(row, telling[word], len(places))
+    grade = held.column("toxic").to_numpy() * (1 + sum((found >= g).astype(int) for g in GRADES))
+    weights, cuts = fit_grades(row, word, len(place), np.unique(grade, return_inverse=True)[1])
     return {w: float(weights[i]) for w, i in place.items()}, cuts
 
 

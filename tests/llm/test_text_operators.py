@@ -234,6 +234,22 @@ def test_severity_of_held_out_texts(spark):
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_copies_of_a_long_toxic_text_leave_other_toxic_words_their_weight(spark):
+    """The telling words and the copied text are made up for the test."""
+    rng = random.Random(7)
+    bad = [f"rude{c}" for c in "abcdefgh"]
+    plain = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(300)]
+    rows = [" ".join(rng.choices(plain, k=50) + (rng.sample(bad, 3) if i % 6 == 0 else [])) for i in range(900)]
+    long = ["long" + "".join(rng.choices("klmnopqrst", k=6)) for _ in range(700)]
+    copies = [" ".join([*long, *rng.choices(plain, k=i % 3)]) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(rows + copies)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 6 == 0 or i >= 900)) for i in [*range(600), *range(900, 1200)]],
+                                   "doc_id long, toxic int")
+    got = {r.doc_id: r.toxic for r in toxicity.score_severity(docs, labels).collect()}
+    assert np.mean([got[i] == (i % 6 == 0) for i in range(600, 900)]) > 0.97
+    assert all(got[i] for i in range(900, 1200))
+
+
 def test_mixing_reaches_the_target_weights(spark):
     rows = [(i, "x" * 10, "big" if i % 10 else "small") for i in range(6000)] + [(6000, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
