@@ -138,9 +138,26 @@ def test_repeated_passages_lose_their_later_sentences(spark):
                    5: ("", 0), 6: ("No end", 0)}
 
 
+def test_repeated_long_sentences_and_parts_of_them_go(spark):
+    rng = random.Random(12)
+    some = lambda n: " ".join(words(rng, n, 10**6))
+    one, left, right, inner = some(60), some(30), some(25), some(50)
+    ahead, behind = some(300), some(200)
+    rows = [(1, f"Start. {one}. {left}. {right}. End."), (2, f"Other. {one}. Rest."), (3, f"New. {left}. {right}. Last."),
+            (4, f"Alone. {left}. Here."), (5, f"{some(90)} {inner} {some(70)}"), (6, f"{ahead} {inner} {behind}"), (7, inner)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.sentences_removed) for r in sentence_runs.drop_repeated_spans(table).collect()}
+    assert [got[i] for i in (1, 2, 3, 4, 5)] == [(rows[0][1], 0), ("Other. Rest.", 1), ("New. Last.", 2), (rows[3][1], 0), (rows[4][1], 0)]
+    assert got[6][0].startswith(ahead) and got[6][0].endswith(behind) and got[6][1] == 1
+    assert len(got[6][0].split()) <= 500 + 50 - sentence_runs.PARTS
+    assert len(got[7][0].split()) <= 50 - sentence_runs.PARTS
+
+
 @pytest.mark.parametrize("text", ["", "a", "a.b c. d", "x!? y\n\nz...", " . . ", "3.14 is\nit. Ok", "." * 50, "é. ü"])
 def test_sentences_join_to_the_text(text):
     assert "".join(sentence_runs.sentences(text)) == text
+    long = f"{text}  {'one two  three ' * 30}{text}"
+    assert "".join(sentence_runs.passages(long, 3)[0]) == long
 
 
 def test_benchmark_passages_are_found_whole_and_changed(spark):
