@@ -232,6 +232,26 @@ def test_class_model_counts_and_gain(spark):
     assert class_model.score_texts(table.limit(0), F.lit(False)).count() == 0
 
 
+def test_rare_words_have_learned_classes(spark, monkeypatch):
+    """Probabilities recomputed word by word, and words beyond the listed ones told apart by the word before."""
+    for name, value in (("CLASSES", 4), ("FOUNDERS", 5), ("LISTED", 7)):
+        monkeypatch.setattr(class_model, name, value)
+    rng = random.Random(3)
+    draw = lambda: " ".join(f"{a} {a}{rng.randrange(40)} {a}{rng.randrange(40)}x" for a in rng.choices("pq", k=20))
+    rows = [(i, draw()) for i in range(300)] + [(300, "p unseen1 unseen2 q")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in class_model.score_texts(table, F.col("doc_id") % 5 == 0).collect()}
+    seen = Counter(w for i, t in rows if i % 5 for w in [*t.split(), None])
+    for i, t in rows:
+        own = [*t.split(), None]
+        base = sum(math.log10((seen[w] + 0.1) / (sum(seen.values()) + 0.1 * (len(seen) + 1))) for w in own)
+        assert (got[i].n_tokens, got[i].n_known) == (len(own), sum(w in seen for w in own))
+        assert got[i].base_score == pytest.approx(base)
+    held = [r for i, r in got.items() if i % 5 == 0 and i < 300]
+    # Knowing p from q after the word before is worth log10(2) for each of the 20 words that follow one.
+    assert sum(r.score - r.base_score for r in held) > 20 * math.log10(2) * len(held)
+
+
 def test_severity_of_held_out_texts(spark):
     """The telling words are made up for the test."""
     rng = random.Random(5)
