@@ -105,10 +105,14 @@ class Scale:
     def __init__(self, weights: dict[str, float], cuts: np.ndarray):
         self.weights, self.cuts = weights, cuts
 
+    def total(self, text: str | None) -> float:
+        """Sum of the weights of a text's distinct words; its words are not kept."""
+        own = set(WORD.findall(text.lower())) if text else ()
+        return sum(self.weights[w] for w in self.weights.keys() & own) if own else -np.inf
+
     def over(self, texts: pa.Array) -> np.ndarray:
         """The chance that a text's grade is over 0, 1 and so on, a row for each text."""
-        found = [set(WORD.findall(t.lower())) if t else () for t in texts.to_pylist()]
-        total = np.array([sum(self.weights[w] for w in self.weights.keys() & own) if own else -np.inf for own in found])
+        total = np.array([self.total(t.as_py()) for t in texts], np.float64)
         return np.where(np.isinf(total)[:, None], 0, sigmoid(total[:, None] - self.cuts))
 
 
