@@ -186,7 +186,9 @@ def history_features(rankings: DataFrame, colleges: DataFrame, programs: DataFra
 
     Rows: segment rows whose college has a non-null name without the excluded
     phrase, grouped by (college name, programme name, year, round, opening,
-    closing). Features belong to the entity of the group's lowest-id row.
+    closing). Where entities share such a group, as when two programme ids have
+    one name, the highest closing ranks of the two years before are the greatest
+    among them; all other features are those of the group's lowest-id row.
     ``lookup`` picks the row the round lookups read: ``"first_row"`` is the
     entity's lowest-id row of the round in any quota, seat type and gender;
     ``"same_segment"`` the lowest-id segment row.
@@ -199,14 +201,15 @@ def history_features(rankings: DataFrame, colleges: DataFrame, programs: DataFra
     p = programs.select(F.col("id").alias("_pid"), F.col("name").alias("academic_program_name"))
     named = (seg.join(c, seg["college_id"] == c["_cid"], "inner")
              .join(p, seg["academic_program_name_id"] == p["_pid"], "left"))
-    # The group's lowest-id row names its entity; min_by keeps a hash aggregate.
-    obs = named.groupBy(*HISTORY_ORDER).agg(*[F.min_by(e, "id").alias(e) for e in ENTITY])
-    feats = entity_features(rankings)
-    j = obs.join(feats, [*ENTITY, "year", "round"], "left")
-    closing = F.col("closing_rank")
-    rnd = F.col("round")
-    prev = F.col("prev_first" if lookup == "first_row" else "prev_same")
-    c1 = F.col("c1_first" if lookup == "first_row" else "c1_same")
+    obs = named.groupBy(*HISTORY_ORDER, *ENTITY).agg(F.min("id").alias("first_id"))
+    prev, c1 = ("prev_first", "c1_first") if lookup == "first_row" else ("prev_same", "c1_same")
+    of_first = ["final_round", prev, c1, "mean_closing_rank_last_2yrs", "weighted_moving_avg"]
+    j = (obs.join(entity_features(rankings), [*ENTITY, "year", "round"], "left")
+         .groupBy(*HISTORY_ORDER)
+         .agg(F.max("prev_year_max").alias("prev_year_max"), F.max("prev2_year_max").alias("prev2_year_max"),
+              F.min_by(F.struct(*of_first), "first_id").alias("_f"))
+         .select(*HISTORY_ORDER, "prev_year_max", "prev2_year_max", "_f.*"))
+    closing, rnd, prev, c1 = (F.col(c) for c in ("closing_rank", "round", prev, c1))
     out = j.select(
         "year", "round", "opening_rank", "closing_rank",
         F.col("prev_year_max").alias("prev_year_closing_rank"),

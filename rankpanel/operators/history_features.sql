@@ -45,10 +45,14 @@ named AS (
                        'indian institute of technology')
 ),
 grp AS (
-    SELECT college_name, academic_program_name, year, round, opening_rank, closing_rank,
-           min(id) AS first_id
-    FROM named
-    GROUP BY college_name, academic_program_name, year, round, opening_rank, closing_rank
+    SELECT n.college_name, n.academic_program_name, n.year, n.round, n.opening_rank, n.closing_rank,
+           min(n.id) AS first_id, max(y1.m) AS m1, max(y2.m) AS m2
+    FROM named n
+    LEFT JOIN ym y1 ON y1.college_id = n.college_id
+        AND y1.academic_program_name_id = n.academic_program_name_id AND y1.year = n.year - 1
+    LEFT JOIN ym y2 ON y2.college_id = n.college_id
+        AND y2.academic_program_name_id = n.academic_program_name_id AND y2.year = n.year - 2
+    GROUP BY n.college_name, n.academic_program_name, n.year, n.round, n.opening_rank, n.closing_rank
 ),
 obs AS (
     SELECT g.*, n.college_id, n.academic_program_name_id
@@ -56,9 +60,9 @@ obs AS (
 )
 SELECT
     o.year, o.round, o.opening_rank, o.closing_rank,
-    y1.m AS prev_year_closing_rank,
-    o.closing_rank - y1.m AS delta_closing_rank_1yr,
-    o.closing_rank - (coalesce(y1.m, 0) + coalesce(y2.m, 0)) / 2.0 AS delta_closing_rank_2yr_avg,
+    o.m1 AS prev_year_closing_rank,
+    o.closing_rank - o.m1 AS delta_closing_rank_1yr,
+    o.closing_rank - (coalesce(o.m1, 0) + coalesce(o.m2, 0)) / 2.0 AS delta_closing_rank_2yr_avg,
     CASE WHEN o.round = f.fr THEN 1 ELSE 0 END AS is_final_round,
     CASE WHEN o.round = 1 THEN NULL ELSE o.closing_rank - pr.c END AS round_relative_rank_diff,
     CASE WHEN o.round = 1 THEN 0.0

@@ -94,3 +94,15 @@ def test_trend_points(star):
     assert (chart.band_low, chart.band_high) == (-4880.0, 15125.0)
     with pytest.raises(ValueError):
         T.program_trend(hist, "NIT", 2, 125)
+
+
+def test_entities_of_one_name_share_the_highest_ranks_of_earlier_years(spark, star):
+    """Programmes 1 and 2 have one name; row 20 closes like row 4 of programme 1 but has the higher rank a year before."""
+    fact, colleges, programs = star
+    more = [(20, 1, 2, "OS", "OPEN", "Gender-Neutral", 70.0, 150.0, 2021, 1),
+            (21, 1, 2, "OS", "OPEN", "Gender-Neutral", 1.0, 900.0, 2020, 1)]
+    programs = programs.union(spark.createDataFrame([(2, "P")], programs.schema))
+    got = H.history_features(fact.union(spark.createDataFrame(more, FACT)), colleges, programs).collect()
+    row = next(r for r in got if (r.year, r.round, r.closing_rank) == (2021, 1, 150))
+    assert (row.prev_year_closing_rank, row.delta_closing_rank_1yr, row.delta_closing_rank_2yr_avg) == (900, -750, -300)
+    assert (row.mean_closing_rank_last_2yrs, row.weighted_moving_avg) == (125, 110)
