@@ -64,8 +64,8 @@ class ForestParams:
     min_instances_per_node: int = 1
     # Memory for split statistics per pass; more lets one pass split more nodes.
     max_memory_mb: int = 1024
-    # Partitions of the training rows; the model depends on them, not on the cluster.
-    partitions: int = 32
+    # Training rows per task; the number of tasks depends on the rows, not on the cluster.
+    rows_per_task: int = 5000
 
 
 def impute_group_mean(df: DataFrame, target: str, source: str, keys: tuple[str, ...],
@@ -208,6 +208,16 @@ def feature_stages(categories: DataFrame) -> list:
     return [*indexers, encoder, assembler]
 
 
+def in_fixed_parts(rows: DataFrame, key: list[str], rows_per_task: int = 5000) -> DataFrame:
+    """Deal ``rows`` out by ``key``, so that equal input gives an equal forest.
+
+    Trees draw their samples by partition. So the number of partitions comes from
+    the number of rows, and the order within them from the key.
+    """
+    parts = -(-rows.count() // rows_per_task) or 1
+    return rows.repartition(parts, *key).sortWithinPartitions(F.hash(*key), *key)
+
+
 def fit_forest(train: DataFrame, categories: DataFrame,
                params: ForestParams = ForestParams()) -> PipelineModel:
     """Fit encoders and the forest on the training rows."""
@@ -218,10 +228,7 @@ def fit_forest(train: DataFrame, categories: DataFrame,
                                    minInstancesPerNode=params.min_instances_per_node,
                                    maxMemoryInMB=params.max_memory_mb)
     pipe = Pipeline(stages=[*feature_stages(categories), forest])
-    # Rows are sampled by partition: a fixed number of partitions and a fixed order give one model per seed.
-    order = [F.hash(*train.columns), *train.columns]
-    return pipe.fit(_with_model_inputs(train).repartition(params.partitions, *train.columns)
-                    .sortWithinPartitions(*order))
+    return pipe.fit(_with_model_inputs(in_fixed_parts(train, train.columns, params.rows_per_task)))
 
 
 def feature_vectors(prepared: DataFrame, categories: DataFrame) -> DataFrame:

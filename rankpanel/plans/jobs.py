@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankpanel.functions.columns import with_one_row
+from rankpanel.operators import backtest as B
 from rankpanel.operators import forecast as P
 from rankpanel.plans import chains as C
 from rankpanel.operators import history as H
@@ -565,3 +566,16 @@ def forecast_error_by_college_type(spark: SparkSession, root: str) -> DataFrame:
     path, prepared = trained_forest(spark, root)
     scored = M.score(M.load_model(spark, path).model, M.test_rows(prepared))
     return M.error_by_college_type(scored)
+
+
+def backtest_forecast_by_year(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Final closing ranks of 2021 to 2024, each year predicted from earlier years only.
+
+    The predictions are written to ``folder``/predictions and returned; their
+    errors per year, beside those of the last known rank, to ``folder``/errors.
+    """
+    folder = folder or work_dir(spark, "backtest")
+    B.backtest(entity_year_summary(spark, root)).write.mode("errorifexists").parquet(f"{folder}/predictions")
+    predictions = spark.read.parquet(f"{folder}/predictions")
+    B.backtest_errors(predictions).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/errors")
+    return predictions
