@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from rankpanel.functions.columns import with_one_row
 from rankpanel.operators import backtest as B
+from rankpanel.operators import chances as CH
+from rankpanel.operators import consolidate as CO
 from rankpanel.operators import forecast as P
 from rankpanel.plans import chains as C
 from rankpanel.operators import history as H
@@ -579,3 +581,21 @@ def backtest_forecast_by_year(spark: SparkSession, root: str, folder: str | None
     predictions = spark.read.parquet(f"{folder}/predictions")
     B.backtest_errors(predictions).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/errors")
     return predictions
+
+
+def admission_chances(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each college that a trend request asks for is to admit its rank next year."""
+    return CH.admission_chances(read_table(spark, root, "trend_requests"), _shared_history(spark, root))
+
+
+def consolidate_rankings(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The fact table with spellings united and corrections applied.
+
+    The map from old to united ids is written to ``folder``/ids, the table to
+    ``folder``/rankings, from where it is returned.
+    """
+    folder = folder or work_dir(spark, "consolidated")
+    fact, colleges, programs = star_tables(spark, root)
+    CO.id_map(colleges, programs).write.mode("errorifexists").parquet(f"{folder}/ids")
+    CO.consolidate_rankings(fact, spark.read.parquet(f"{folder}/ids")).write.mode("errorifexists").parquet(f"{folder}/rankings")
+    return spark.read.parquet(f"{folder}/rankings")

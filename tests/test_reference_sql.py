@@ -37,6 +37,7 @@ PLAIN = {
     "snapshot_file_periods": "sources/snapshot_file_periods.sql",
     "seat_type_closing_ratio": "operators/seat_type_closing_ratio.sql",
     "quota_closing_gap": "operators/quota_closing_gap.sql",
+    "consolidate_rankings": "operators/consolidate_rankings.sql",
 }
 
 OVER_HISTORY = {
@@ -61,6 +62,7 @@ OVER_HISTORY = {
     "baseline_holdout_metrics": "operators/baseline_holdout_metrics.sql",
     "final_round_yoy_change": "operators/final_round_yoy_change.sql",
     "rank_admission_options": "operators/rank_admission_options.sql",
+    "admission_chances": "operators/admission_chances.sql",
 }
 
 DATASETS = ["sf0.01", "odd"]
