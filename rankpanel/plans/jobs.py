@@ -29,6 +29,8 @@ from rankpanel.sources.tables import read_table, star_tables
 
 LOADED_COLUMNS = ["id", "institute", "academic_program_name", "quota", "seat_type", "gender",
                   "opening_rank", "closing_rank", "year", "round", "source_path", "source_line"]
+FOLDER_COLUMNS = ["source_path", "source_line", "institute", "academic_program_name", "quota", "seat_type",
+                  "gender", "opening_rank", "closing_rank", "year", "round"]
 SCRAPED_COLUMNS = ["page_id", "row_no", "institute", "academic_program_name", "quota", "seat_type",
                    "gender", "opening_rank", "closing_rank", "year", "round"]
 UPSERT_COLUMNS = ["year", "round", "institute", "academic_program_name", "quota", "seat_type",
@@ -303,7 +305,7 @@ def snapshot_load_report(spark: SparkSession, root: str) -> DataFrame:
 def assign_load_ids(spark: SparkSession, root: str) -> DataFrame:
     """Gapless load-order ids; the parsed rows are written once, so counting
     and numbering read them instead of parsing the lines twice."""
-    loaded = cut_lineage(S.load_snapshots(_lines(spark, root)).drop("id"))
+    loaded = cut_lineage(S.loaded_rows(_lines(spark, root)))
     return S.assign_load_ids(loaded).select("source_path", "source_line", "id")
 
 
@@ -463,7 +465,7 @@ def forecast_closing_ranks(spark: SparkSession, root: str, report: str | None =
     else:
         path, prepared = trained_forest(spark, root)
         saved = M.load_model(spark, path)
-    out = P.forecast_report(prepared, saved.model, saved.stats)
+    out = cut_lineage(P.forecast_report(prepared, saved.model, saved.stats))
     report = report or work_dir(spark, "forecast-report")
     sinks.write_stage_csv(out, report)
     return out
@@ -599,3 +601,31 @@ def consolidate_rankings(spark: SparkSession, root: str, folder: str | None = No
     CO.id_map(colleges, programs).write.mode("errorifexists").parquet(f"{folder}/ids")
     CO.consolidate_rankings(fact, spark.read.parquet(f"{folder}/ids")).write.mode("errorifexists").parquet(f"{folder}/rankings")
     return spark.read.parquet(f"{folder}/rankings")
+
+
+def load_snapshot_folder(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Load all snapshot files below the folder ``source``.
+
+    The flat table, partitioned by year and round, is written to
+    ``folder``/rows and returned; inserted and skipped lines of each file go to
+    ``folder``/report. Unlike the other jobs, this one reads files, not tables.
+    """
+    folder = folder or work_dir(spark, "loaded-folder")
+    lines = S.lines_from_files(spark, source)
+    sinks.write_partitioned(S.loaded_rows(lines), f"{folder}/rows", mode="errorifexists")
+    S.load_report(lines).write.mode("errorifexists").parquet(f"{folder}/report")
+    return sinks.read_partitioned(spark, f"{folder}/rows", FOLDER_COLUMNS)
+
+
+def forecast_rounds_from_saved_model(spark: SparkSession, root: str, model: str | None = None,
+                                     report: str | None = None) -> DataFrame:
+    """Forecast every round of 2025 with the forest saved in the folder ``model``, fitting nothing.
+
+    Without ``model`` the forest is trained and saved first, as a run of its own.
+    The report is also written as CSV, sorted by predicted rank.
+    """
+    saved = M.load_model(spark, model or trained_forest(spark, root)[0])
+    prepared = M.prepare_model_table(_shared_history(spark, root), saved.stats)
+    out = cut_lineage(P.forecast_report(prepared, saved.model, saved.stats, rounds=range(1, 7)))
+    sinks.write_stage_csv(out, report or work_dir(spark, "rounds-report"))
+    return out

@@ -8,18 +8,20 @@ the path. The input here is a table of lines (path, line_no, line, arrived_at);
 
 All parsing is done by built-in expressions: ``from_csv`` splits a line with
 CSV quoting rules, regular expressions validate ranks and paths. Nothing is
-collected; the only windows run over per-file or per-block summary tables.
+collected, and no task reads the lines or the list of all files.
 """
 
 from __future__ import annotations
 
 from itertools import count
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from rankpanel.functions.columns import strip_ws
+from rankpanel.functions.running import in_ranges, running
 from rankpanel.session import cut_lineage
 
 # Header of a snapshot file after normalisation, in file order.
@@ -53,9 +55,12 @@ BLOCK_LINES = 1 << 16
 
 
 def lines_from_files(spark: SparkSession, root: str, whole_files: bool = False) -> DataFrame:
-    """Read snapshot files under ``root`` as a table of numbered lines
-    (path, line_no, line, arrived_at); a carriage return before a newline
-    stays in the line.
+    """Read all snapshot files at any depth under ``root`` as a table of numbered
+    lines (path, line_no, line, arrived_at).
+
+    ``root`` is an absolute path or a URI. ``path`` is relative to it and spelt
+    as the file is named. Bytes that are not valid UTF-8 are replaced; a carriage
+    return before a newline stays in the line.
 
     By default files are read line by line, so a file of any size is split
     over many tasks: rows of one split arrive in order, so a line's number is
@@ -66,12 +71,12 @@ def lines_from_files(spark: SparkSession, root: str, whole_files: bool = False)
     """
     if whole_files:
         return _lines_of_whole_files(spark, root)
-    raw = (spark.read.text(root, recursiveFileLookup=True, lineSep="\n")
-           .select(F.col("_metadata.file_path").alias("path"),
+    raw = (spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="*.psv", lineSep="\n")
+           .select(_relative_path(root).alias("path"),
                    F.col("_metadata.file_block_start").alias("_split"),
                    F.col("_metadata.file_modification_time").alias("arrived_at"),
                    F.monotonically_increasing_id().alias("_pos"),
-                   F.col("value").alias("line")))
+                   F.make_valid_utf8("value").alias("line")))
     splits = raw.groupBy("path", "_split").agg(F.count("*").alias("_n"),
                                                F.min("_pos").alias("_first"))
     w = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
@@ -82,11 +87,18 @@ def lines_from_files(spark: SparkSession, root: str, whole_files: bool = False)
                     .cast("int").alias("line_no"), "line", "arrived_at"))
 
 
+def _relative_path(root: str) -> Column:
+    """Path of a row's file below ``root``; Spark reports it as a URI, with escapes."""
+    base = urlsplit(root).path.rstrip("/") + "/"
+    whole = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substring(whole, F.locate(base, whole) + len(base), F.length(whole))
+
+
 def _lines_of_whole_files(spark: SparkSession, root: str) -> DataFrame:
-    raw = (spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-           .select(F.col("_metadata.file_path").alias("path"),
+    raw = (spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.psv")
+           .select(_relative_path(root).alias("path"),
                    F.col("_metadata.file_modification_time").alias("arrived_at"),
-                   F.col("value")))
+                   F.make_valid_utf8("value").alias("value")))
     arr = raw.select("path", "arrived_at", F.split(F.col("value"), "\n").alias("_lines"),
                      F.col("value").endswith("\n").alias("_nl"))
     parts = arr.select("path", "arrived_at", "_nl", F.size("_lines").alias("_n"),
@@ -119,11 +131,18 @@ def loading_rows(lines: DataFrame) -> DataFrame:
 
 
 def accepted_files(lines: DataFrame) -> DataFrame:
-    """Accepted paths numbered in load order: year, round, then path."""
-    files = file_periods(lines).filter("accepted").drop("accepted")
-    # One row per file: the window is over the file list, not over lines.
-    w = Window.orderBy("year", "round", "path")
-    return files.withColumn("file_no", F.row_number().over(w).cast("long"))
+    """Distinct accepted paths with their periods."""
+    return file_periods(lines).filter("accepted").drop("accepted")
+
+
+def before_in_load_order(files: DataFrame, **sizes: Column) -> DataFrame:
+    """Add the total of each of ``sizes`` over the files that load earlier: by year, round, then path.
+
+    Files are summed up in ranges and the ranges among themselves, so no task reads the whole list.
+    """
+    order = [F.col(c) for c in ("year", "round", "path")]
+    ranked = running(in_ranges(files.withColumn("_all", F.lit(0)), "_all", order), "_all", order, F.sum, **sizes)
+    return ranked.withColumns({k: F.col(k) - v for k, v in sizes.items()}).drop("_all", "part")
 
 
 def without_cr(line: Column) -> Column:
@@ -201,48 +220,42 @@ def parse_data_lines(data: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (after line 1) of accepted files, with period, file number and
-    the parse of :func:`parse_data_lines`."""
-    files = accepted_files(lines)
-    data = lines.filter(F.col("line_no") > 1).join(files, "path", "inner")
-    return parse_data_lines(data.select("path", "line_no", "line", "arrived_at", "year", "round",
-                                        "file_no"))
-
-
 def drop_malformed_lines(lines: DataFrame) -> DataFrame:
     """Data lines dropped before parsing: fewer than seven fields, or all blank."""
-    c = classify_lines(lines)
+    c = loading_rows(lines)
     return c.filter(~F.col("well_formed")).select("path", "line_no", "reason")
 
 
 def parse_rank_fields(lines: DataFrame) -> DataFrame:
     """Ranks of every well-formed data line; a non-number rejects the line."""
-    c = classify_lines(lines)
+    c = loading_rows(lines)
     return c.filter("well_formed").select("path", "line_no", "opening_rank", "closing_rank",
                                           "rejected")
 
 
+def loaded_rows(lines: DataFrame) -> DataFrame:
+    """Typed flat cut-off rows, one per loading line, each found by itself."""
+    return loading_rows(lines).filter("loads").select(
+        *TEXT_COLUMNS, "opening_rank", "closing_rank", "year", "round",
+        F.col("path").alias("source_path"), F.col("line_no").alias("source_line"))
+
+
 def load_snapshots(lines: DataFrame) -> DataFrame:
-    """Typed flat cut-off rows, one per loading line.
+    """``loaded_rows`` with an ``id`` that is unique and increases with the line within a file.
 
-    ``id`` is ``file_no · 2³² + line_no``: unique, and increasing with the line
-    within a file, with no window over lines.
+    It is made of the file's place in load order and the line number, so lines are not numbered.
     """
-    c = classify_lines(lines).filter("loads")
-    return c.select(
-        (F.col("file_no") * F.lit(1 << _LINE_BITS) + F.col("line_no")).alias("id"),
-        *TEXT_COLUMNS, "opening_rank", "closing_rank", "year", "round",
-        F.col("path").alias("source_path"), F.col("line_no").alias("source_line"),
-    )
+    places = before_in_load_order(accepted_files(lines), file_no=F.lit(1)).select(F.col("path").alias("source_path"), "file_no")
+    rows = loaded_rows(lines)
+    return rows.join(places, "source_path").select(
+        (F.col("file_no") * F.lit(1 << _LINE_BITS) + F.col("source_line")).alias("id"), *rows.columns)
 
 
 def loaded_with_arrival(lines: DataFrame) -> DataFrame:
     """Loaded rows with their file's arrival time, for merges by recency."""
-    c = classify_lines(lines).filter("loads")
-    return c.select(*TEXT_COLUMNS, "opening_rank", "closing_rank", "year", "round",
-                    F.col("path").alias("source_path"), F.col("line_no").alias("source_line"),
-                    "arrived_at")
+    return loading_rows(lines).filter("loads").select(
+        *TEXT_COLUMNS, "opening_rank", "closing_rank", "year", "round",
+        F.col("path").alias("source_path"), F.col("line_no").alias("source_line"), "arrived_at")
 
 
 def assign_load_ids(loaded: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -254,10 +267,8 @@ def assign_load_ids(loaded: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     """
     rows = loaded.withColumn("_block", F.floor(F.col("source_line") / F.lit(block_lines)))
     blocks = rows.groupBy("year", "round", "source_path", "_block").agg(F.count("*").alias("_n"))
-    per_file = blocks.groupBy("year", "round", "source_path").agg(F.sum("_n").alias("_fn"))
-    w_files = Window.orderBy("year", "round", "source_path").rowsBetween(Window.unboundedPreceding, -1)
-    file_off = per_file.select("source_path", F.coalesce(F.sum("_fn").over(w_files), F.lit(0))
-                               .alias("_file_off"))
+    per_file = blocks.groupBy("year", "round", F.col("source_path").alias("path")).agg(F.sum("_n").alias("_fn"))
+    file_off = before_in_load_order(per_file, _file_off=F.col("_fn")).select(F.col("path").alias("source_path"), "_file_off")
     w_blocks = (Window.partitionBy("source_path").orderBy("_block")
                 .rowsBetween(Window.unboundedPreceding, -1))
     block_off = blocks.select("source_path", "_block",
@@ -271,7 +282,7 @@ def assign_load_ids(loaded: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
 
 def load_report(lines: DataFrame) -> DataFrame:
     """Inserted and skipped data lines per accepted file with any data line."""
-    c = classify_lines(lines)
+    c = loading_rows(lines)
     return (c.groupBy("path", "year", "round")
             .agg(F.count_if("loads").alias("rows_inserted"),
                  F.count_if(~F.col("loads")).alias("rows_skipped")))
@@ -279,7 +290,7 @@ def load_report(lines: DataFrame) -> DataFrame:
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Every skipped data line of an accepted file, with its reason and original text."""
-    c = classify_lines(lines)
+    c = loading_rows(lines)
     return c.filter(~F.col("loads")).select("path", "line_no", "line", "reason")
 
 
