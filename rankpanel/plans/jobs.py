@@ -331,13 +331,10 @@ def overwrite_snapshot_partitions(spark: SparkSession, root: str, target: str |
 
 
 def upsert_snapshots(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Merge the loaded rows into a current table keyed by the natural key, twice
-    over the same input to show the merge is idempotent."""
+    """Merge the loaded rows into a current table keyed by the natural key, and return that table."""
     target = target or work_dir(spark, "current-cutoffs")
-    batch = cut_lineage(S.loaded_with_arrival(_lines(spark, root)))
-    sinks.merge_by_key(batch, target, exists=False)
-    sinks.merge_by_key(batch, target, exists=True)
-    return spark.read.parquet(target).select(*UPSERT_COLUMNS)
+    sinks.merge_by_key(S.loaded_with_arrival(_lines(spark, root)), target)
+    return sinks.read_merged(spark, target).select(*UPSERT_COLUMNS)
 
 
 # --- model --------------------------------------------------------------------

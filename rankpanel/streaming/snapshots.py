@@ -7,7 +7,8 @@ over a landing folder where files of lines arrive. Each job writes through
 replays an unfinished batch with the same id and the same input, and the
 replay overwrites its own output, so no row is lost or written twice. Only
 the ``batch=<id>`` folders a stream writes under its target are ever
-replaced, and only by the replay of that same batch.
+replaced, and only by the replay of that same batch. The merging stream
+replaces nothing: it writes new versions of partitions and then switches to them.
 """
 
 from __future__ import annotations
@@ -80,12 +81,11 @@ def stream_upsert_snapshots(lines: DataFrame, target: str, checkpoint: str,
     """Merge each batch into the current table by natural key; the later file
     (arrival time, then path, then line) wins, whatever the batch split."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = S.loading_rows(batch).filter("loads").select(
             *S.TEXT_COLUMNS, "opening_rank", "closing_rank", "year", "round",
             F.col("path").alias("source_path"), F.col("line_no").alias("source_line"),
             "arrived_at")
-        sinks.merge_by_key(rows, target, exists=sinks.table_exists(spark, target))
+        sinks.merge_by_key(rows, target)
 
     return _run(lines.writeStream.foreachBatch(each), checkpoint, available_now)
 

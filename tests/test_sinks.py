@@ -3,6 +3,10 @@ the incremental history."""
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of, sorted_rows
@@ -33,22 +37,64 @@ def test_upsert_is_idempotent_and_split_free(spark, data_dir):
     lines = read_table(spark, f"{data_dir}/sf0.01", "snapshot_lines")
     rows = S.loaded_with_arrival(lines)
     whole = work_dir(spark, "upsert-whole")
-    sinks.merge_by_key(rows, whole, exists=False)
-    first = sorted_rows(rows_of(spark.read.parquet(whole).select(*jobs.UPSERT_COLUMNS)))
-    sinks.merge_by_key(rows, whole, exists=True)
-    assert sorted_rows(rows_of(spark.read.parquet(whole).select(*jobs.UPSERT_COLUMNS))) == first
+    sinks.merge_by_key(rows, whole)
+    first = sorted_rows(rows_of(sinks.read_merged(spark, whole).select(*jobs.UPSERT_COLUMNS)))
+    sinks.merge_by_key(rows, whole)
+    assert sorted_rows(rows_of(sinks.read_merged(spark, whole).select(*jobs.UPSERT_COLUMNS))) == first
     split = work_dir(spark, "upsert-split")
     secs = F.unix_seconds(F.col("arrived_at").cast("timestamp"))
     cut = rows.agg(F.percentile_approx(secs, 0.5)).first()[0]
     early = rows.filter(secs <= cut)
     late = rows.filter(secs > cut)
-    sinks.merge_by_key(early, split, exists=False)
-    sinks.merge_by_key(late, split, exists=True)
-    assert sorted_rows(rows_of(spark.read.parquet(split).select(*jobs.UPSERT_COLUMNS))) == first
-    keys = spark.read.parquet(split).groupBy(*sinks.FLAT_NATURAL_KEY).count()
+    sinks.merge_by_key(early, split)
+    sinks.merge_by_key(late, split)
+    assert sorted_rows(rows_of(sinks.read_merged(spark, split).select(*jobs.UPSERT_COLUMNS))) == first
+    keys = sinks.read_merged(spark, split).groupBy(*sinks.FLAT_NATURAL_KEY).count()
     assert keys.filter("count > 1").count() == 0
 
 
+def test_a_stop_before_the_switch_loses_no_row(spark, monkeypatch):
+    """Made-up rows: the second merge stops once its partition is written."""
+    schema = ("year int, round int, institute string, academic_program_name string, quota string, seat_type string, "
+              "gender string, closing_rank double, arrived_at int, source_path string, source_line int")
+    rows = lambda at, *closing: spark.createDataFrame(
+        [(2020, r, f"I{i}", "P", "AI", "OPEN", "G", c, at, "p", i) for r in (1, 2) for i, c in enumerate(closing)], schema)
+    target = work_dir(spark, "stopped")
+    told = lambda: sorted((r["round"], r.institute, r.closing_rank) for r in sinks.read_merged(spark, target).collect())
+    sinks.merge_by_key(rows(1, 1.0, 2.0), target)
+    before = told()
+    late = rows(2, 5.0).where("round = 1")
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "switch_versions", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            sinks.merge_by_key(late, target)
+    assert told() == before
+    sinks.merge_by_key(late, target)
+    assert told() == [(1, "I0", 5.0), *before[1:]]
+    sinks.merge_by_key(late.limit(0), target)
+    assert len(told()) == 4
+
+
+def test_untouched_history_stays_as_it_is(spark, data_dir):
+    """The second batch holds one entity: it adds files for that one and changes none."""
+    fact, colleges, programs = star_tables(spark, f"{data_dir}/sf0.001")
+    one = H.segment_rows(fact).join(H.kept_colleges(colleges).select(F.col("id").alias("college_id")), "college_id").agg(
+        F.max_by(F.struct("college_id", "academic_program_name_id", "id"), "id")).first()[0]
+    last = (F.col("college_id") == one.college_id) & (F.col("academic_program_name_id") == one.academic_program_name_id) & (F.col("id") >= one.id)
+    folder, files = work_dir(spark, "appended"), {}
+
+    def batches():
+        yield fact.where(~last)
+        files.update({p: p.stat().st_mtime_ns for p in Path(urlsplit(folder).path).rglob("*.parquet")})
+        yield fact.where(last)
+
+    got = C.refresh_history_incremental(batches(), colleges, programs, folder)
+    assert rows_of(got) == rows_of(H.history_features(fact, colleges, programs))
+    assert files and files == {p: p.stat().st_mtime_ns for p in files}
+    second = spark.read.parquet(f"{folder}/history/batch=1")
+    assert second.select("college_name", "academic_program_name").distinct().count() == 1
+
+
 def test_history_csv_round_trip(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     hist = H.history_features(*star_tables(spark, folder))
