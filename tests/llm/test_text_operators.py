@@ -129,11 +129,11 @@ def test_repeated_lines_equal_brute_force(spark):
 
 
 def test_repeated_passages_lose_their_later_sentences(spark):
-    passage = "First one here. Second one, too! Is this the third?"
+    passage = "First one here. Second one, too! Is this the third?"  # ten words
     rows = [(1, f"Intro. {passage} Outro."), (2, f"Other start.\n{passage}\nOther end."), (3, "First one here. Alone."),
             (4, None), (5, ""), (6, "No end")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r.doc_id: (r.text, r.sentences_removed) for r in sentence_runs.drop_repeated_spans(table).collect()}
+    got = {r.doc_id: (r.text, r.sentences_removed) for r in sentence_runs.drop_repeated_spans(table, 10).collect()}
     assert got == {1: (rows[0][1], 0), 2: ("Other start.\nOther end.", 3), 3: (rows[2][1], 0), 4: (None, 0),
                    5: ("", 0), 6: ("No end", 0)}
 
@@ -149,15 +149,41 @@ def test_repeated_long_sentences_and_parts_of_them_go(spark):
     got = {r.doc_id: (r.text, r.sentences_removed) for r in sentence_runs.drop_repeated_spans(table).collect()}
     assert [got[i] for i in (1, 2, 3, 4, 5)] == [(rows[0][1], 0), ("Other. Rest.", 1), ("New. Last.", 2), (rows[3][1], 0), (rows[4][1], 0)]
     assert got[6][0].startswith(ahead) and got[6][0].endswith(behind) and got[6][1] == 1
-    assert len(got[6][0].split()) <= 500 + 50 - sentence_runs.PARTS
-    assert len(got[7][0].split()) <= 50 - sentence_runs.PARTS
+    assert len(got[6][0].split()) <= 500 + 50 - sentence_runs.LEAST
+    assert got[7] == ("", 1)
+
+
+def test_long_repeats_go_and_short_ones_stay(spark):
+    """Made-up texts share passages of all lengths, cut anywhere; every stretch of words is compared with all earlier ones."""
+    rng = random.Random(21)
+    said = lambda n: [w + rng.choice(["", "", "", "", "", ".", "!"]) for w in words(rng, n, 10**6)]
+    base, texts = said(900), []
+    for _ in range(60):
+        text = said(rng.randrange(30))
+        for third in (0, 300, 600):
+            a = third + rng.randrange(200)
+            text += base[a:a + rng.randrange(20, 100)] + said(rng.randrange(60))
+        texts.append(text)
+    rows = [(i, rng.choice([" ", "\n", "  "]).join(t)) for i, t in enumerate(texts)]
+    out = {r.doc_id: r for r in sentence_runs.drop_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    runs = lambda t, n: [tuple(t[i:i + n]) for i in range(len(t) - n + 1)]
+    seen, caught = {n: set() for n in (sentence_runs.LEAST, 51)}, 0
+    for i, text in enumerate(texts):
+        left = set(out[i].text.split())
+        share = {n: [j for j, r in enumerate(runs(text, n)) if r in known] for n, known in seen.items()}
+        if not share[sentence_runs.LEAST]:
+            assert (out[i].text, out[i].sentences_removed) == (rows[i][1], 0)
+        for j in share[51]:
+            assert not left & set(text[j + 12:j + 39])
+            caught += 1
+        for n, known in seen.items():
+            known.update(runs(text, n))
+    assert caught > 500
 
 
 @pytest.mark.parametrize("text", ["", "a", "a.b c. d", "x!? y\n\nz...", " . . ", "3.14 is\nit. Ok", "." * 50, "é. ü"])
-def test_sentences_join_to_the_text(text):
-    assert "".join(sentence_runs.sentences(text)) == text
-    long = f"{text}  {'one two  three ' * 30}{text}"
-    assert "".join(sentence_runs.passages(long, 3)[0]) == long
+def test_a_text_without_repeats_stays_as_it_is(text):
+    assert sentence_runs.without_spans(text.encode(), [], 5) == (text.encode(), 0)
 
 
 def test_benchmark_passages_are_found_whole_and_changed(spark):
