@@ -17,11 +17,12 @@ def drop_repeated_runs(docs: DataFrame, window: int = 2, long_line: int = 200) -
     white space at their ends.
 
     Winnowing: of every window of line hashes the smallest is selected, so two
-    texts that share a run share its fingerprint. Fingerprints selected once
-    are done. At the others each window around the fingerprint is extended left
-    and right to its full length and compared with the first place where the
-    same lines were found; overlapping windows make up longer runs. Groups are
-    reduced to their first place before any shuffle, never gathered.
+    texts that share a run share its fingerprint. Only selected lines are
+    written, with their places and the lines around them. Where a fingerprint
+    occurs again, its matches are extended left and right to whole windows, and
+    each is compared with the first place of the same lines; overlapping windows
+    make up longer runs. Groups are reduced to their first place before any
+    shuffle, never gathered, and written, so that a frequent run can be split.
 
     Returns the columns of ``docs`` with the shortened ``text``, and
     ``lines_removed``. A null text stays null; an empty one stays empty; a text
@@ -30,31 +31,34 @@ def drop_repeated_runs(docs: DataFrame, window: int = 2, long_line: int = 200) -
     ``lines_removed`` is replaced.
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("digest"))
-    lines = F.split("text", "\n")
-    shaped = F.filter(F.transform(lines, lambda x, i: F.struct(
-        i.alias("place"), F.xxhash64(F.trim(F.regexp_replace(x, r"[\r\t]", " "))).alias("hash"),
-        F.length(x).alias("size"), (F.trim(x) == "").alias("blank"))), lambda x: ~x["blank"])
+    clean = F.transform(F.split("text", "\n"), lambda x, i: F.struct(
+        i.alias("place"), F.trim(F.regexp_replace(x, r"[\r\t]", " ")).alias("line"), F.length(x).alias("size")))
+    shaped = F.transform(F.filter(clean, lambda x: x["line"] != ""), lambda x: F.struct(
+        x["place"].alias("place"), F.xxhash64(x["line"]).alias("hash"), x["size"].alias("size")))
     texts = docs.where(F.col("text").isNotNull()).select(key.alias("doc"), shaped.alias("lines"))
 
-    def windows(size: int) -> F.Column:
-        """Every window of ``size`` lines: its places, selected fingerprint and full content."""
-        def window_at(s: F.Column) -> F.Column:
-            run = F.slice("lines", s + 1, size)
-            return F.struct(run["place"].alias("places"), F.array_min(run["hash"]).alias("mark"),
-                            F.xxhash64(F.lit(size), run["hash"]).alias("content"))
-        return F.when(F.size("lines") >= size, F.transform(
-            F.sequence(F.lit(0), F.size("lines") - size), window_at)).otherwise(F.array())
+    def least(s: F.Column) -> F.Column:
+        """The smallest hash of the window from line ``s`` on, and where it is."""
+        return F.array_min(F.transform(F.slice("lines", s + 1, window), lambda x, j: F.struct(x["hash"].alias("mark"), (s + j).alias("at"))))
 
+    selected = F.when(F.size("lines") >= window, F.array_distinct(F.transform(
+        F.sequence(F.lit(0), F.size("lines") - window), least))).otherwise(F.array())
+    begin = lambda m: F.greatest(m["at"] - (window - 1), F.lit(0))
+    around = lambda m: F.transform(F.slice("lines", begin(m) + 1, m["at"] + window - begin(m)),
+                                   lambda x: F.struct(x["place"].alias("place"), x["hash"].alias("hash")))
+    fingerprints = F.transform(selected, lambda m: F.struct(m["mark"].alias("mark"), F.lit(window).alias("size"), around(m).alias("lines")))
     long_lines = F.transform(F.filter("lines", lambda x: x["size"] >= long_line), lambda x: F.struct(
-        F.array(x["place"]).alias("places"), x["hash"].alias("mark"), F.xxhash64(F.lit(1), x["hash"]).alias("content")))
-    runs = settled(texts.select("doc", F.explode(F.concat(windows(window), long_lines)).alias("w"))
-                   .select("doc", "w.*"), "runs")
+        x["hash"].alias("mark"), F.lit(1).alias("size"), F.array(F.struct(x["place"].alias("place"), x["hash"].alias("hash"))).alias("lines")))
+    marks = settled(texts.select("doc", F.explode(F.concat(fingerprints, long_lines)).alias("m")).select("doc", "m.*"), "marks")
+    often = settled(marks.groupBy("mark").count().where("count > 1").select("mark"), "often")
+
+    windows = F.transform(F.sequence(F.lit(0), F.size("lines") - F.col("size")), lambda s: F.slice("lines", s + 1, F.col("size")))
+    runs = settled(marks.join(often, "mark", "left_semi").select("doc", F.explode(windows).alias("run"))
+                   .select("doc", F.col("run.place").alias("places"), F.xxhash64(F.size("run"), "run.hash").alias("content")), "runs")
     place = F.struct("doc", F.col("places")[0].alias("at"))
-    marks = (runs.groupBy("mark").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first != last").select("mark"))
-    firsts = (runs.join(marks, "mark", "left_semi").groupBy("mark", "content")
-              .agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last"))
-    repeats = (runs.join(firsts, ["mark", "content"]).where(place > F.col("first"))
+    firsts = settled(runs.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                     .where("first != last").select("content", "first"), "firsts")
+    repeats = (runs.join(firsts, "content").where(place > F.col("first"))
                .groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("gone")))
     # The places that stay are a set difference, so that a text of very many lines takes linear time.
     stay = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "gone")

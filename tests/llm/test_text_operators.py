@@ -113,6 +113,15 @@ def test_repeated_lines_go_and_single_short_lines_stay(spark):
                    (6, None, 0), (7, "", 0), (8, "m\nn", 2), (9, "", 2), (9, "", 2)]
 
 
+def test_carriage_returns_change_no_result(spark):
+    """The blank line between Hi and bar is no line of a run, whatever ends it."""
+    texts = ["Hi\n\nfoo", "Hi\n\nbar", "a\n\t\nb", "a\nb\n \nHi"]
+    for end in ("\n", "\r\n"):
+        table = spark.createDataFrame([(i, t.replace("\n", end)) for i, t in enumerate(texts)], "doc_id long, text string")
+        got = [r.text.replace("\r", "") for r in line_runs.drop_repeated_runs(table).orderBy("doc_id").collect()]
+        assert got == [*texts[:3], " \nHi"]
+
+
 def test_repeated_lines_equal_brute_force(spark):
     rng = random.Random(9)
     texts = ["\n".join(rng.choice("abcdef") * 3 for _ in range(rng.randrange(1, 9))) for _ in range(60)]
