@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankpanel.llm.common import SHINGLE_WORDS, shingles, utf8, word_hashes
+from rankpanel.llm.common import SHINGLE_WORDS, settled, shingles, utf8, word_hashes
 
 BITS = 64
 PORTION_BYTES = 8 << 20  # benchmark text searched for in one pass over the documents
@@ -65,13 +65,13 @@ class HammingBlocks:
 class BenchmarkIndex:
     """Fingerprints of benchmark items by their length in words, and what verifies them."""
 
-    def __init__(self, items: list[tuple[int, bytes]], threshold: float, radius: int):
-        sets = [(i, len(w), shingles(w)) for i, text in items if len(w := word_hashes(text)) >= SHINGLE_WORDS]
-        spread = Counter(int(s) for _, _, own in sets for s in set(own.tolist()))
+    def __init__(self, items: list[tuple[int, bytes]], spread: dict[int, int], total: int, threshold: float, radius: int):
+        """``spread`` tells in how many of all ``total`` items each shingle of ``items`` occurs."""
+        sets = [(i, len(w), shingles(w)) for i, text in items if len(w := word_hashes(text))]
         self.threshold = threshold
         self.known = np.array(sorted(spread), np.uint64)
-        self.weights = np.array([math.log(1 + len(sets) / spread[int(s)]) for s in self.known], np.float32)
-        self.foreign = np.float32(math.log(1 + len(sets)))
+        self.weights = np.array([math.log(1 + total / spread[int(s)]) for s in self.known], np.float32)
+        self.foreign = np.float32(math.log(1 + total))
         self.sieve = np.zeros(1 << 20, bool)  # for the first bits of a shingle, whether the benchmark has such a one
         self.sieve[self.known >> np.uint64(44)] = True
         self.items: dict[int, tuple[list, HammingBlocks]] = {}
@@ -109,7 +109,7 @@ class BenchmarkIndex:
         shared = np.concatenate([[0], np.cumsum(weight * hit, dtype=np.float64)])
         summed = None
         for length, (bags, index) in self.items.items():
-            size = min(length - SHINGLE_WORDS + 1, len(own))
+            size = min(max(length - SHINGLE_WORDS + 1, 1), len(own))
             # A window can't be more similar to any item than its share of benchmark shingles.
             bound = shared[size:] - shared[:-size] >= self.threshold * (total[size:] - total[:-size]) - 1e-6
             starts = np.flatnonzero(bound)
@@ -123,7 +123,7 @@ class BenchmarkIndex:
                 start, (item_id, bag) = int(starts[query]), bags[item]
                 if item not in found and (s := self.similarity(own[start:start + size], bag)) >= self.threshold:
                     found.add(item)
-                    yield item_id, s, start, size + SHINGLE_WORDS - 1
+                    yield item_id, s, start, min(length, size + SHINGLE_WORDS - 1)
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75,
@@ -139,8 +139,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: fl
     ``benchmark`` (``item_id``, ``text``) is searched for in portions of a fixed
     size, each in one pass over ``docs``. Returns ``doc_id``, ``item_id``,
     ``similarity``, ``first_word`` and ``n_words`` of the closest window, one row
-    for each document and item found. Null and empty texts match nothing, nor do
-    items of fewer than five words. Repeated rows give one row.
+    for each document and item found. Null and empty texts match nothing. An item
+    of fewer than five words is one shingle, which only a text of the same words
+    has. Repeated rows give one row.
     """
     spark = docs.sparkSession
     items = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
@@ -149,10 +150,24 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: fl
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.unique(shingles(word_hashes(t))) for t in utf8(batch.column("text"))]
+            row = pa.array(np.repeat(np.arange(len(sets)), [len(x) for x in sets]))
+            yield pa.RecordBatch.from_arrays([batch.column("portion").take(row), pa.array(
+                np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64))], ["portion", "shingle"])
+
+    # A shingle's weight comes from all items, so that it doesn't depend on the portions.
+    items = settled(items.distinct().withColumn("portion", F.pmod(F.xxhash64("item_id"), F.lit(portions))), "items")
+    held = items.select("portion", "text").mapInArrow(cut, "portion long, shingle long")
+    spread = settled(held.groupBy("shingle").agg(F.count("*").alias("n"), F.collect_set("portion").alias("portions")), "spread")
+    total = items.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).count()
+
     def one(number: int) -> DataFrame:
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(portions)) == number).distinct()
-        index = spark.sparkContext.broadcast(
-            BenchmarkIndex([(r[0], r[1].encode()) for r in part.collect()], threshold, radius))
+        own = spread.where(F.array_contains("portions", F.lit(number).cast("long"))).select("shingle", "n").toArrow()
+        known = dict(zip(own.column("shingle").to_numpy().view(np.uint64).tolist(), own.column("n").to_pylist(), strict=True))
+        part = items.where(F.col("portion") == number).select("item_id", "text").collect()
+        index = spark.sparkContext.broadcast(BenchmarkIndex([(r[0], r[1].encode()) for r in part], known, total, threshold, radius))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from rankpanel.llm.common import settled
 
 
+SMALL = 8  # largest mean drawn at once
+
+
 def poisson_steps(rate: F.Column, most: int) -> F.Column:
     """Cumulative probabilities P(X <= k) of a Poisson variable for k = 0 .. ``most``."""
     return F.transform(F.sequence(F.lit(0), F.lit(most)), lambda k: F.aggregate(
@@ -28,7 +31,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, power: float
     input. The mean number of copies of a document is the wanted over the
     present size of its source; the number itself comes from the inverse
     Poisson distribution at a hash of id, text and ``seed``, so a rerun repeats
-    it. Means over 8 are given as whole copies plus a Poisson part.
+    it. A mean over ``SMALL`` is drawn as the sum of several such numbers with
+    equal smaller means, which is a Poisson number too.
 
     Returns the columns of ``docs`` and ``copy`` (from 1), dealt to partitions
     and sorted by a hash: a global shuffle. A null source is a source of its
@@ -47,15 +51,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, power: float
     chars, weight = wanted.agg(F.sum("chars"), F.sum("weight")).first()
     mean = F.when(F.col("chars") > 0, F.coalesce(F.col("weight"), F.lit(0.0)) / F.lit(weight or 1.0)
                   * F.lit((chars or 0.0) * size) / F.col("chars")).otherwise(1.0)
-    whole = F.greatest(F.floor(mean) - 7, F.lit(0)).cast("int")
-    rest = F.greatest(mean - whole, F.lit(1e-12))
-    rates = settled(wanted.select(
-        "key", whole.alias("whole"), poisson_steps(rest, 40).alias("steps")), "rates")
-    draw = F.pmod(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), F.lit(1 << 52)) / float(1 << 52)
-    copies = F.col("whole") + F.size(F.filter("steps", lambda p: p <= F.col("draw")))
+    draws = F.greatest(F.ceil(mean / SMALL), F.lit(1)).cast("int")
+    rates = settled(wanted.select("key", draws.alias("draws"), poisson_steps(F.greatest(mean / draws, F.lit(1e-12)), 40).alias("steps")), "rates")
+    chance = lambda i: F.pmod(F.xxhash64("hash", i), F.lit(1 << 52)) / float(1 << 52)
+    copies = F.aggregate(F.sequence(F.lit(1), F.col("draws")), F.lit(0),
+                         lambda total, i: total + F.size(F.filter("steps", lambda p: p <= chance(i))))
     order = F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy", "row.text")
     return (docs.select(F.struct("*").alias("row"), name).join(rates, "key")
-            .withColumn("draw", draw).withColumn("copies", copies).where("copies > 0")
+            .withColumn("hash", F.xxhash64(F.lit(seed), "row.doc_id", "row.text")).withColumn("copies", copies).where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
             .withColumn("order", order).repartition("order").sortWithinPartitions("order")
             .select("row.*", "copy"))

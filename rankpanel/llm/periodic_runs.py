@@ -16,7 +16,7 @@ from rankpanel.llm.common import scramble, settled, utf8
 TIMES = 3  # periods that a run has at least
 SHORTEST = 24  # words that a run has at least
 STEP = 8  # smallest distance of tiles; any run of SHORTEST words with a period under 2 * STEP holds a whole step
-CHUNK = 1 << 20  # words searched at a time
+CHUNK = 1 << 18  # words searched at a time
 RUN = "struct<start: long, length: long, period: long>"
 TILE = pa.list_(pa.struct([("at", pa.int64()), ("step", pa.int64()), ("since", pa.int64()), ("words", pa.binary())]))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rankpanel.llm.common import SHINGLE_WORDS, components, settled, shingles, utf8, word_hashes
 
 RANKED = 1 << 17  # frequent shingles that are moved to the end of the common order
-NEED = 2  # common shingles that a pair must show, where its sizes allow, before it is verified
+NEED = 12  # common shingles that a pair must show, where its sizes allow, before it is verified
 OFTEN = 3  # texts of one batch that make a shingle worth counting
 
 
@@ -65,8 +65,8 @@ def link_documents(docs: DataFrame, percent: int = 75, k: int = SHINGLE_WORDS) -
         rank = np.argsort(last.value)
         known = last.value[rank]
         for batch in batches:
-            sizes, copies, heads = [], [], []
-            for text in utf8(batch.column("text")):
+            sizes, copies, heads, prefixes, seen = [], [], [], [], set()
+            for has_id, text in zip(batch.column("doc_id").is_valid().to_pylist(), utf8(batch.column("text")), strict=True):
                 own = np.unique(shingles(word_hashes(text or b""), k))
                 n = len(own)
                 sizes.append(n)
@@ -79,32 +79,40 @@ def link_documents(docs: DataFrame, percent: int = 75, k: int = SHINGLE_WORDS) -
                         if late.any():
                             own = np.concatenate([own[~late], own[late][np.argsort(rank[at[late]])]])
                     own = own[:length]
-                heads.append(own.view(np.int64))
+                prefixes.append(xxhash.xxh3_64_intdigest(own.tobytes(), n))
+                # Texts of one group have the same prefix, so it is written once for a batch.
+                new = has_id and prefixes[-1] not in seen
+                heads.append(own if new else own[:0])
+                if new:
+                    seen.add(prefixes[-1])
             offsets = np.cumsum([0, *map(len, heads)]).astype(np.int32)
-            head = pa.ListArray.from_arrays(offsets, np.concatenate([*heads, np.empty(0, np.int64)]))
+            head = pa.ListArray.from_arrays(offsets, np.concatenate([*heads, np.empty(0, np.uint64)]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(copies, pa.binary()),
-                 head], ["doc_id", "n", "copy", "head"])
+                [batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(copies, pa.binary()), head,
+                 pa.array(np.array(prefixes, np.uint64).view(np.int64))], ["doc_id", "n", "copy", "head", "prefix"])
 
-    texts = settled(docs.mapInArrow(describe, "doc_id long, n int, copy binary, head array<long>")
-                    .withColumn("prefix", F.xxhash64("n", "head")), "sets")
+    texts = settled(docs.mapInArrow(describe, "doc_id long, n int, copy binary, head array<long>, prefix long"), "sets")
     usable = texts.where("n > 0 AND doc_id IS NOT NULL")
     sets = usable.groupBy("n", "copy", "prefix").agg(F.min("doc_id").alias("set_id"))
     groups = sets.groupBy("n", "prefix").agg(F.min("set_id").alias("grp"))
     members = settled(sets.join(groups, ["n", "prefix"]).select("set_id", "grp", "n"), "members")
-    firsts = members.where("set_id = grp").select(F.col("grp").alias("doc_id"), "n")
-    heads = usable.join(firsts, ["doc_id", "n"], "left_semi")
-    entries = (heads.select(F.col("doc_id").alias("grp"), "n", F.posexplode("head").alias("pos", "token"))
+    # Most shingles are in one group only; they go before anything else is looked up.
+    entries = (texts.select("prefix", "n", F.posexplode("head").alias("pos", "token"))
                .repartition("token"))
-    shared = (entries.groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
+    shared = (entries.groupBy("token").agg(F.min("prefix").alias("low"), F.max("prefix").alias("high"))
               .where("low < high").select("token"))
-    entries = settled(entries.join(shared, "token", "left_semi"), "entries")
+    entries = settled(entries.join(shared, "token", "left_semi").distinct().join(groups, ["n", "prefix"]).drop("prefix"), "entries")
 
-    # Families of copies: each group against the first group of about its size under the same shingle.
+    # Two sets link with ``overlap`` common shingles or more, of which their prefixes show ``enough``.
+    overlap = f"ceil({percent} * (a_n + b_n) / {100 + percent})"
+    enough = f"{overlap} - ceil({percent} * greatest(a_n, b_n) / 100) + 1"
+    # Families of copies: each group against the first group of about its size under the same shingles.
+    # Pairs that show too little here are left for the next step, which misses none.
     step = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
-    first = entries.groupBy("token", step.alias("step")).agg(F.min("grp").alias("b"))
-    stars = (entries.withColumn("step", step).join(first, ["token", "step"]).where("grp != b")
-             .groupBy(F.col("grp").alias("a"), "b").agg(F.count("*").alias("common"))
+    first = entries.groupBy("token", step.alias("step")).agg(F.min(F.struct("grp", "n")).alias("b"))
+    stars = (entries.withColumn("step", step).join(first, ["token", "step"]).where("grp != b.grp")
+             .groupBy(F.col("grp").alias("a"), F.col("n").alias("a_n"), F.col("b.grp").alias("b"), F.col("b.n").alias("b_n"))
+             .agg(F.count("*").alias("common")).where(f"common >= {enough}")
              .groupBy("a").agg(F.max_by("b", F.struct("common", -F.col("b"))).alias("b"))
              .union(members.where("set_id != grp").select("set_id", "grp")))
     links = verified(stars, docs, percent, k)
@@ -117,14 +125,13 @@ def link_documents(docs: DataFrame, percent: int = 75, k: int = SHINGLE_WORDS) -
         (F.min("root") != F.max("root")).alias("mixed"), F.min("root").alias("root")).select(
         "grp", F.struct("mixed", F.when(F.col("mixed"), F.col("grp")).otherwise(F.col("root"))).alias("family"))
     entries = entries.join(families, "grp").select("token", "family", "n", "pos", "grp")
-    # Two sets link with ``overlap`` common shingles or more. Then the first ``need`` of them lie before
-    # this place in either set. Families are compared by place first, so that a large one counts few times.
+    # The first ``need`` common shingles of a link lie before this place in either set.
+    # Families are compared by place first, so that a large one counts few times.
     kinds = entries.select("token", "family", "n", "pos").distinct()
     sides = [kinds.select("token", *[F.col(c).alias(f"{s}_{c}") for c in ("family", "n", "pos")]) for s in "ab"]
-    overlap = f"ceil({percent} * (a_n + b_n) / {100 + percent})"
     meeting = (sides[0].join(sides[1], "token").where("a_family < b_family")
                .where(f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
-               .withColumn("need", F.expr(f"least({NEED}, {overlap} - ceil({percent} * greatest(a_n, b_n) / 100) + 1)"))
+               .withColumn("need", F.expr(f"least({NEED}, {enough})"))
                .where(f"a_pos < a_n - {overlap} + need AND b_pos < b_n - {overlap} + need"))
     for s in "ab":
         meeting = meeting.join(entries.select("token", *[F.col(c).alias(f"{s}_{c}") for c in ("family", "n", "pos")],

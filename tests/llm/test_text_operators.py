@@ -206,7 +206,7 @@ def test_benchmark_passages_are_found_whole_and_changed(spark):
     docs = spark.createDataFrame([(i, " ".join(t).upper()) for i, t in rows] + [(7, None), (8, "")], "doc_id long, text string")
     bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(9, None)], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r for r in decontamination.find_benchmark_passages(docs, bench).collect()}
-    assert set(got) == {(1, 0), (2, 1), (3, 2)}
+    assert set(got) == {(1, 0), (2, 1), (3, 2), (5, 3)}
     assert (got[1, 0].first_word, got[1, 0].n_words, got[1, 0].similarity) == (200, 15, 1.0)
     assert decontamination.find_benchmark_passages(docs, bench.limit(0)).count() == 0
 
