@@ -107,12 +107,13 @@ def link_documents(docs: DataFrame, percent: int = 75, k: int = SHINGLE_WORDS) -
     overlap = f"ceil({percent} * (a_n + b_n) / {100 + percent})"
     enough = f"{overlap} - ceil({percent} * greatest(a_n, b_n) / 100) + 1"
     # Families of copies: each group against the first group of about its size under the same shingles.
-    # Pairs that show too little here are left for the next step, which misses none.
+    # Not all that a pair shares counts here, so a quarter of ``enough`` will do; pairs that
+    # show less are left for the next step, which misses none.
     step = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
     first = entries.groupBy("token", step.alias("step")).agg(F.min(F.struct("grp", "n")).alias("b"))
     stars = (entries.withColumn("step", step).join(first, ["token", "step"]).where("grp != b.grp")
              .groupBy(F.col("grp").alias("a"), F.col("n").alias("a_n"), F.col("b.grp").alias("b"), F.col("b.n").alias("b_n"))
-             .agg(F.count("*").alias("common")).where(f"common >= {enough}")
+             .agg(F.count("*").alias("common")).where(f"4 * common >= {enough}")
              .groupBy("a").agg(F.max_by("b", F.struct("common", -F.col("b"))).alias("b"))
              .union(members.where("set_id != grp").select("set_id", "grp")))
     links = verified(stars, docs, percent, k)
