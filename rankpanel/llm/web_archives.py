@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -65,15 +65,28 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
      .option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", 5000).text(path))
 
 
-def records(data: bytes) -> Iterator[tuple[dict[bytes, bytes], bytes]]:
-    """Header fields and block of each record of an unpacked archive."""
-    at = 0
-    while at < len(data):
-        start = data.index(END.encode(), at) + 4
-        head = dict(FIELDS.findall(data, at, start))
-        end = start + int(head[b"Content-Length"])
-        yield head, data[start:end]
-        at = end + 4
+def records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[bytes, bytes], bytes]]:
+    """Header fields and block of each record of archives that come cut at ``END``, one record in memory at a time."""
+    end, head, parts, held = END.encode(), None, [], 0
+    for piece in pieces:
+        while True:
+            if head is None:
+                piece = piece.lstrip(b"\r\n")
+                if not piece:
+                    break
+                head, parts, held = dict(FIELDS.findall(piece)), [], 0
+            else:
+                held += len(piece) + (len(end) if parts else 0)
+                parts.append(piece)
+            size = int(head[b"Content-Length"])
+            if held < size or size and not parts:
+                break
+            block = end.join(parts)
+            yield head, block[:size]
+            # A block that ends with a line break moves the cut into the next header.
+            head, piece = None, block[size:]
+    if head is not None:
+        raise ValueError("an archive ends within a record")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -82,25 +95,24 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Returns ``page_id``, ``url``, ``payload_bytes``, ``payload_digest``,
     ``record_type`` and ``refers_to``. Digests and sizes of responses are taken
     from the payload itself; a revisit gets its size from the response it
-    refers to, and a null size where that is missing.
+    refers to, and a null size where that is missing. Archives are read as
+    streams, so they may be of any size.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = lambda x: int(m[1]) if (m := re.search(rb":(-?\d+)>", x or b"")) else None
-        for batch in batches:
-            for content in batch.column("content"):
-                rows = [(number(h.get(b"WARC-Record-ID")), h.get(b"WARC-Target-URI", b"").decode() or None,
-                         None if h[b"WARC-Type"] == b"revisit" else len(body),
-                         h[b"WARC-Payload-Digest"].decode().partition(":")[2] if h[b"WARC-Type"] == b"revisit"
-                         else hashlib.sha256(body).hexdigest(), h[b"WARC-Type"].decode(), number(h.get(b"WARC-Refers-To")))
-                        for h, body in records(gzip.decompress(content.as_py()))]
-                if not rows:
-                    continue
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+        pieces = (piece.as_py() for batch in batches for piece in batch.column("value"))
+        rows = ((number(h.get(b"WARC-Record-ID")), h.get(b"WARC-Target-URI", b"").decode() or None,
+                 None if h[b"WARC-Type"] == b"revisit" else len(body),
+                 h[b"WARC-Payload-Digest"].decode().partition(":")[2] if h[b"WARC-Type"] == b"revisit"
+                 else hashlib.sha256(body).hexdigest(), h[b"WARC-Type"].decode(), number(h.get(b"WARC-Refers-To")))
+                for h, body in records(pieces))
+        while some := list(islice(rows, 1000)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*some, strict=True), kinds, strict=True)], names)
 
     names = ["page_id", "url", "own_bytes", "payload_digest", "record_type", "refers_to"]
     kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64()]
-    found = (spark.read.format("binaryFile").load(path).select("content")
+    found = (spark.read.option("lineSep", END).text(path).select(F.col("value").cast("binary"))
              .mapInArrow(parse, "page_id long, url string, own_bytes long, payload_digest string, "
                                 "record_type string, refers_to long"))
     originals = (found.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"), "payload_digest")
