@@ -59,6 +59,18 @@ def test_indicators_encode_and_decode(spark, prepared):
     assert sum(vec[i] for i in range(n_num + n_col, len(vec))) == 1.0
 
 
+def test_many_names_share_few_indicators_and_stay_distinct(spark, prepared):
+    row = prepared[3].limit(1).drop("college_name")
+    many = row.join(spark.range(5000).select(F.format_string("college %05d", "id").alias("college_name"))).select(prepared[3].columns)
+    cats = cut_lineage(M.category_indicators(many))
+    decoded = M.decode_indicators(many, cats)
+    assert decoded.filter("college_name = decoded_college_name").count() == 5000
+    rows = M.feature_vectors(many, cats).select("features").distinct().collect()
+    assert len(rows) == 5000 and len(rows[0].features) < 300
+    unseen = M.feature_vectors(many.limit(1).withColumn("college_name", F.lit("not in the list")), cats).first().features
+    assert sum(unseen[i] for i in range(2 * len(M.NUMERIC_FEATURES), len(unseen))) == 1.0  # the programme's
+
+
 def test_unscale_inverts_standardize(spark, prepared):
     hist, stats, cats, prep = prepared
     value, one = P.unscale(F.col("closing_rank"), stats)
