@@ -4,9 +4,10 @@ A captured page is (page_id, url, html). Only http and https captures are
 read, and only the first ``<table>`` of a page counts. The URL check and a
 cheap test for the text ``<table`` run as JVM expressions; only pages that
 may hold a table reach Python, where the standard-library HTML parser walks
-the first table in Arrow batches (``mapInPandas``). Input batches are capped
-in bytes by ``spark.sql.execution.arrow.maxBytesPerBatch``, so large pages do
-not build large batches.
+the first table in Arrow batches (``mapInArrow``), of which only some pages are
+Python objects at a time. Input batches are capped in bytes by
+``spark.sql.execution.arrow.maxBytesPerBatch``, so large pages do not build
+large batches.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ STATUS_SCHEMA = "page_id bigint, status string, row_count int, rows array<array<
 
 _SPACE_RUN = re.compile(r"\s+")
 _CHUNK = 16384
+_PAGES = 50
 
 
 class FirstTableParser(HTMLParser):
@@ -165,18 +167,21 @@ def table_status(found: bool, rows: list[list[str]]) -> str:
     return "ok" if text.strip() else "empty_table"
 
 
-def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        ids, statuses, counts, all_rows = [], [], [], []
-        for pid, html in zip(pdf["page_id"], pdf["html"]):
-            found, rows = first_table(html) if isinstance(html, str) else (False, [])
-            status = table_status(found, rows)
-            ids.append(pid)
-            statuses.append(status)
-            counts.append(len(rows) if status == "ok" else 0)
-            all_rows.append(rows if status == "ok" else [])
-        yield pd.DataFrame({"page_id": ids, "status": statuses, "row_count": counts,
-                            "rows": all_rows})
+def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parse pages one after the other, and hand their rows on ``_PAGES`` pages at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _PAGES):
+            part = batch.slice(start, _PAGES)
+            statuses, counts, all_rows = [], [], []
+            for html in part.column("html"):
+                found, rows = first_table(html.as_py()) if html.is_valid else (False, [])
+                status = table_status(found, rows)
+                statuses.append(status)
+                counts.append(len(rows) if status == "ok" else 0)
+                all_rows.append(rows if status == "ok" else [])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("page_id"), pa.array(statuses, pa.string()), pa.array(counts, pa.int32()),
+                 pa.array(all_rows, pa.list_(pa.list_(pa.string())))], ["page_id", "status", "row_count", "rows"])
 
 
 def supported_url(url) -> F.Column:
@@ -198,7 +203,7 @@ def page_tables(pages: DataFrame) -> DataFrame:
         F.lit(None).cast("array<array<string>>").alias("rows"))
     parsed = (pages.filter(ok_url)
               .select("page_id", F.when(may_have, F.col("html")).alias("html"))
-              .mapInPandas(_extract_batches, STATUS_SCHEMA))
+              .mapInArrow(_extract_batches, STATUS_SCHEMA))
     return unsupported.unionByName(parsed)
 
 

@@ -95,3 +95,13 @@ def test_scrape_to_rankings(spark):
     df = spark.createDataFrame([(7, "https://h/2023/round-4/institute/1", None, html)], PAGE_SCHEMA)
     got = [tuple(r) for r in PG.scrape_to_rankings(df).collect()]
     assert got == [(7, 2, "NIT X", "CSE", "AI", "OPEN", "Gender-Neutral", 10.0, 20.0, 2023, 4)]
+
+
+def test_rows_leave_python_some_pages_at_a_time():
+    import pyarrow as pa
+
+    page = "<table><tr><td>a</td><td>b</td></tr></table>"
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(120)), "html": [page] * 119 + [None]})
+    parts = list(PG._extract_batches(iter([batch])))
+    assert [p.num_rows for p in parts] == [50, 50, 20]
+    assert [r for p in parts for r in p.to_pydict()["rows"]] == [[["a", "b"]]] * 119 + [[]]
