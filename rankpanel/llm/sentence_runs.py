@@ -16,7 +16,8 @@ from rankpanel.llm.common import scramble, settled, utf8
 WORD = re.compile(rb"[^ \t-\r]+[ \t-\r]*")  # a word and what separates it from the next
 ENDS = frozenset(b".!?")  # a word ending in one of these ends a sentence
 LEAST = 39  # words of a span
-WINDOW = 12  # of so many words in a row, one begins a span
+WINDOW = 12  # most spans of a stretch
+ORDER = ("doc_id", "digest", "place")
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
 
@@ -26,28 +27,43 @@ def sentence_ends(words: list[bytes]) -> np.ndarray:
     return np.fromiter((w[-1] in ENDS for w in words), bool, len(words))
 
 
-def spans(words: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray]:
-    """First words and hashes of the spans of a text, each ``least`` words long.
+def run_hashes(total: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the words from ``start`` up to ``end``, from the running total of ``totals``."""
+    return scramble((total[end] - total[start]) * np.cumprod(np.full(len(total), BACK))[start])
 
-    Spans begin with sentences. Where ``WINDOW`` words hold no beginning of a
-    sentence, the one with the smallest hash begins a span. So the same words
-    are cut alike whatever stands around them (but for the first, which may or may
-    not begin a sentence), and a repeated passage of ``least`` + ``WINDOW`` words
-    always holds a common span.
+
+def totals(words: list[bytes]) -> np.ndarray:
+    """Running total of the word hashes, each times a power of its place."""
+    h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(h * np.cumprod(np.full(len(h), STEP)))])
+
+
+def stretches(words: list[bytes], least: int) -> tuple[np.ndarray, ...]:
+    """All spans of a text, that is every ``least`` words in a row, in stretches of up to ``WINDOW`` spans.
+
+    Of the shorter runs inside a span, the one with the smallest hash is its
+    mark, so equal spans have equal marks. Neighbouring spans marked by the
+    same run are a stretch. Returns the first and the last span of each
+    stretch, its mark, and the hash of all its words.
     """
     n = len(words)
     if n < least:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, n)
-    order = h.copy()
-    order[1:][sentence_ends(words)[:-1]] = 0
-    window = min(WINDOW, n)
-    chosen = np.zeros(n, bool)
-    chosen[np.lib.stride_tricks.sliding_window_view(order, window).argmin(1) + np.arange(n - window + 1)] = True
-    starts = np.flatnonzero(chosen[:n - least + 1])
-    power = np.cumprod(np.full(n, STEP))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(h * power)])
-    return starts, scramble((total[starts + least] - total[starts]) * np.cumprod(np.full(n, BACK))[starts])
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
+    window = min(WINDOW, least // 2 + 1)
+    size = least - window + 1
+    total = totals(words)
+    places = np.arange(n - size + 1)
+    runs = run_hashes(total, places, places + size)
+    mark = np.lib.stride_tricks.sliding_window_view(runs, window).argmin(1) + np.arange(n - least + 1)
+    new = np.flatnonzero(np.diff(mark)) + 1
+    first, last = np.concatenate([[0], new]), np.concatenate([new, [len(mark)]]) - 1
+    return first, last, runs[mark[first]], run_hashes(total, first, last + least)
+
+
+def spans(words: list[bytes], firsts: list[int], lasts: list[int], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of every span of some stretches."""
+    starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(firsts, lasts, strict=True)])
+    return starts, run_hashes(totals(words), starts, starts + least)
 
 
 def without_spans(text: bytes, starts: list[int], least: int) -> tuple[bytes, int]:
@@ -72,13 +88,13 @@ def without_spans(text: bytes, starts: list[int], least: int) -> tuple[bytes, in
 def drop_repeated_spans(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """Remove the sentences, or parts of them, of passages that occurred earlier.
 
-    A span is a run of ``least`` words from the start of a sentence, over as many
-    sentences as that takes; long sentences have further spans inside. All spans
-    are hashed and compared everywhere. Every span but the first of its kind
-    (smallest ``doc_id``, then place in the text) is removed. So of any passage
-    of 51 words or more that occurred before, all go but up to 12 words at
-    either end, which stay where their sentence does; nothing goes that doesn't
-    share ``least`` words in a row.
+    A span is any run of ``least`` words, wherever it starts. Every span but the
+    first of its kind (smallest ``doc_id``, then place in the text) is removed.
+    So of any passage of ``least`` words or more that occurred before, all words go.
+
+    Neighbouring spans are compared as one stretch first. A stretch that occurred
+    before goes whole. Only where stretches have a mark in common but differ
+    are their spans compared one by one, in the first stretch of each kind.
 
     Only hashes are shuffled to find the repeated ones, and counts are summed
     up before. What is left is written before it is joined, so that a very
@@ -93,23 +109,42 @@ def drop_repeated_spans(docs: DataFrame, least: int = LEAST) -> DataFrame:
     docs = docs.drop("sentences_removed")
     key = F.struct("doc_id", F.xxhash64("text").alias("digest"))
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batch: pa.RecordBatch, parts: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.RecordBatch:
+        row = pa.array(np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts]), pa.int64())
+        columns = [np.concatenate(c) for c in zip(*parts, strict=True)] or [np.empty(0, np.int64)] * len(names)
+        return pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), batch.column("digest").take(row),
+                                           *[pa.array(c.view(np.int64)) for c in columns]], ["doc_id", "digest", *names])
+
+    def in_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [spans((t or b"").split(), least) for t in utf8(batch.column("text"))]
-            row = pa.array(np.repeat(np.arange(len(found)), [len(s) for s, _ in found]))
-            places, hashes = (np.concatenate([x[i] for x in found]) for i in (0, 1)) if found else ([], np.empty(0, np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(row), batch.column("digest").take(row), pa.array(places, pa.int32()),
-                 pa.array(hashes.view(np.int64))], ["doc_id", "digest", "place", "hash"])
+            yield found(batch, [stretches((t or b"").split(), least) for t in utf8(batch.column("text"))], ["place", "last", "mark", "hash"])
+
+    def in_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(utf8(batch.column("text")), batch.column("firsts").to_pylist(), batch.column("lasts").to_pylist(), strict=True)
+            yield found(batch, [spans(t.split(), a, b, least) for t, a, b in rows], ["place", "hash"])
+
+    def with_first(rows: DataFrame, kind: list[str], name: str) -> tuple[DataFrame, DataFrame]:
+        """The first row of each kind, and all rows that come later."""
+        firsts = settled(rows.groupBy(*kind).agg(F.min(at).alias("first")), name)
+        return firsts, rows.join(firsts, kind).where(F.struct(*[F.col(c) for c in ORDER]) > F.struct(*[F.col("first")[c] for c in ORDER]))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
+    at = F.struct(*ORDER, "last")
     every = settled(docs.select("doc_id", F.xxhash64("text").alias("digest"), "text")
-                    .mapInArrow(hashed, f"doc_id {kind}, digest long, place int, hash long"), "spans")
-    often = settled(every.groupBy("hash").count().where("count > 1").select("hash"), "often")
-    repeated = settled(every.join(often, "hash", "left_semi"), "repeated")
-    at = F.struct("doc_id", "digest", "place")
-    firsts = settled(repeated.groupBy("hash").agg(F.min(at).alias("first")), "firsts")
-    later = (repeated.join(firsts, "hash").where(at > F.col("first"))
+                    .mapInArrow(in_stretches, f"doc_id {kind}, digest long, place long, last long, mark long, hash long"), "stretches")
+    often = settled(every.groupBy("mark").count().where("count > 1").select("mark"), "often")
+    repeated = settled(every.join(often, "mark", "left_semi"), "repeated")
+    firsts, whole = with_first(repeated, ["mark", "hash"], "firsts")
+
+    unlike = firsts.groupBy("mark").count().where("count > 1")
+    pieces = (firsts.join(unlike, "mark", "left_semi").groupBy(F.struct("first.doc_id", "first.digest").alias("doc"))
+              .agg(F.collect_list("first.place").alias("firsts"), F.collect_list("first.last").alias("lasts")))
+    single = settled(docs.select(key.alias("doc"), "text").join(pieces, "doc").select("doc.*", "text", "firsts", "lasts")
+                     .mapInArrow(in_spans, f"doc_id {kind}, digest long, place long, hash long").withColumn("last", F.col("place")), "spans")
+    _, parts = with_first(single, ["hash"], "first-spans")
+    # The first and the last span of a stretch overlap, so together they hold all its words.
+    later = (whole.select("doc_id", "digest", F.explode(F.array("place", "last")).alias("place")).union(parts.select(*ORDER))
              .groupBy(F.struct("doc_id", "digest").alias("doc")).agg(F.collect_set("place").alias("starts")))
 
     @F.pandas_udf("struct<text string, removed int>")

@@ -190,6 +190,20 @@ def test_long_repeats_go_and_short_ones_stay(spark):
     assert caught > 500
 
 
+def test_every_repeat_of_the_least_length_goes_wherever_it_starts(spark):
+    """Made-up texts without sentences share exactly the least number of words, or one fewer."""
+    rng = random.Random(33)
+    least = sentence_runs.LEAST
+    rows, left = [], {}
+    for i in range(0, 240, 2):
+        shared = words(rng, least - i // 2 % 2, 10**9)
+        ahead, behind = words(rng, 100 + rng.randrange(50), 10**9), words(rng, 150, 10**9)
+        rows += [(i, " ".join(words(rng, rng.randrange(90), 10**9) + shared + words(rng, 60, 10**9))), (i + 1, " ".join(ahead + shared + behind))]
+        left |= {i: rows[-2][1], i + 1: " ".join(ahead + behind) if len(shared) == least else rows[-1][1]}
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in sentence_runs.drop_repeated_spans(table).collect()} == left
+
+
 @pytest.mark.parametrize("text", ["", "a", "a.b c. d", "x!? y\n\nz...", " . . ", "3.14 is\nit. Ok", "." * 50, "é. ü"])
 def test_a_text_without_repeats_stays_as_it_is(text):
     assert sentence_runs.without_spans(text.encode(), [], 5) == (text.encode(), 0)
