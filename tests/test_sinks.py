@@ -133,3 +133,19 @@ def test_reload_by_partition_leaves_one_load(spark, data_dir):
         sinks.write_partitioned(part, target, mode="overwrite")
     got = spark.read.parquet(target).select(*jobs.LOADED_COLUMNS)
     assert sorted_rows(rows_of(got)) == sorted_rows(rows_of(loaded.select(*jobs.LOADED_COLUMNS)))
+
+
+def test_a_merge_computes_its_input_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(year):
+        seen.add(1)
+        return year
+
+    text = [F.lit("x").alias(c) for c in sinks.FLAT_NATURAL_KEY[2:]]
+    rows = spark.range(20).select((F.col("id") % 2 + 2020).cast("int").alias("year"), F.lit(1).alias("round"), *text,
+                                  F.col("id").alias("arrived_at"), F.lit("p").alias("source_path"), F.lit(1).alias("source_line"))
+    sinks.merge_by_key(rows.withColumn("year", counted.asNondeterministic()("year")), str(tmp_path / "table"))
+    assert seen.value == 20
+    assert sorted(r.arrived_at for r in sinks.read_merged(spark, str(tmp_path / "table")).collect()) == [18, 19]
