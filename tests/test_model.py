@@ -112,6 +112,11 @@ def test_forest_laws_and_round_trip(spark, prepared):
     assert math.isclose(total_sq, m.mse, rel_tol=1e-9)
 
 
+def test_split_statistics_of_a_pass_stay_small(spark, prepared):
+    forest = M.fit_forest(M.training_rows(prepared[3]), prepared[2], M.ForestParams(num_trees=1, max_depth=2)).stages[-1]
+    assert forest.getMaxMemoryInMB() <= 64
+
+
 def test_refresh_chain_forecasts_every_entity(spark, data_dir):
     from rankpanel.plans import jobs
     folder = f"{data_dir}/sf0.001"
