@@ -149,3 +149,10 @@ def test_a_merge_computes_its_input_once(spark, tmp_path):
     sinks.merge_by_key(rows.withColumn("year", counted.asNondeterministic()("year")), str(tmp_path / "table"))
     assert seen.value == 20
     assert sorted(r.arrived_at for r in sinks.read_merged(spark, str(tmp_path / "table")).collect()) == [18, 19]
+
+
+def test_more_rows_are_merged_in_more_tasks(spark):
+    rows = spark.range(2000).select(F.lit(2020).alias("year"), F.col("id").alias("institute"), F.lit(1).alias("arrived_at"))
+    latest = sinks.latest_per_key(rows.union(rows), ("year", "institute"), ("arrived_at",), rows_per_task=100)
+    per_task = [r["count"] for r in latest.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000 and max(per_task) < 200
