@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import bruteforce as BF
 from rankpanel.plans import jobs
@@ -87,6 +88,15 @@ def test_load_ids_are_gapless_in_load_order(spark, data_dir):
     assert [k for _, k in by_id] == order
 
 
+def test_more_rows_are_numbered_in_more_tasks(spark):
+    rows = spark.range(6000).selectExpr("concat('a/2020/round', 1 + id % 3, '.psv') AS source_path", "2020 AS year",
+                                        "cast(1 + id % 3 AS int) AS round", "cast(2 + id DIV 3 AS int) AS source_line")
+    got = S.assign_load_ids(rows, block_lines=10, rows_per_task=100)
+    per_task = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) > 40 and max(per_task) <= 300
+    assert [r.id for r in got.orderBy("round", "source_line").select("id").collect()] == list(range(1, 6001))
+
+
 def test_headers(spark):
     # Made-up header lines, one of them malformed on purpose.
     df = spark.createDataFrame([
